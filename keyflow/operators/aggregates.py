@@ -135,6 +135,9 @@ def fold_float32(df: DataFrame, keys: Sequence[str], order: Sequence[str], amoun
     32-bit integer alongside.  ``dedupe_on`` drops whole-row copies (equal
     record ids) inside the same shuffle.
     """
+    from keyflow.session import ship_package
+
+    ship_package(df.sparkSession)
     keys, order = list(keys), list(order)
     extra = [c for c in (dedupe_on or []) if c not in keys + order]
     data = df.select(*keys, *order, *extra, amount, *([count_col] if count_col else [])).repartition(*keys)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions.avro import FrameDecoder, RecordSchema, encode_frame_column
+from keyflow.session import ship_package
 from keyflow.sources.registry import SchemaRegistry
 
 PAYLOAD = "payload"
@@ -61,6 +62,7 @@ def decode_frames(df: DataFrame, decoder: FrameDecoder, keep: Sequence[str] | No
                 out = out.filter(reason.is_null())
             yield out
 
+    ship_package(df.sparkSession)
     inputs = keep + ([value_col] if value_col not in keep else [])
     return df.select(*inputs).mapInArrow(run, out_schema)
 
