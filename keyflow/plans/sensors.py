@@ -186,3 +186,37 @@ def scan_from_offset(spark: SparkSession, data_dir: str, start: int = 100, end:
     sliced = offset_slice(archive(spark, data_dir, table).select("partition", "offset", "key", "timestamp", "value"),
                           start, end)
     return distinct_records(sliced).select("partition", "offset", key_text().alias("key"), "timestamp", "value")
+
+
+def generate_sensor_table(spark: SparkSession, data_dir: str, rows: int = 1_000_000, seed: int = 5) -> DataFrame:
+    """A sensor telemetry table of ``rows`` rows from field rules, typed by the registered reading schema."""
+    import datetime as dt
+
+    from keyflow.sources.generate import Iteration, Range, Regex, generate_table
+
+    schema = registry(spark, data_dir).decoder(subject=SUBJECTS["sensor_log"]).reader.spark_schema()
+    rules = {
+        "sensor_id": Regex("sensor_0[0-1][0-9]"),
+        "timestamp": Iteration(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), dt.timedelta(seconds=30)),
+        "temperature": Range(-2, 40, "float"),
+        "humidity": Range(0, 80, "float"),
+        "soil_fertility": Range(30, 90, "float"),
+    }
+    table = generate_table(spark, rows, rules, seed)
+    return table.select("row", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# Reference SQL (DuckDB, tables as views under their own names) for the raw scans.
+TOPIC_ARCHIVE_SCAN_SQL = """
+SELECT DISTINCT ON (partition, "offset")
+       key, value, topic, partition, "offset", timestamp,
+       coalesce(headers, []::STRUCT(key VARCHAR, value BLOB)[]) AS headers
+FROM sensor_log
+"""
+
+SCAN_FROM_OFFSET_SQL = """
+SELECT DISTINCT ON (partition, "offset")
+       partition, "offset", decode(key) AS key, timestamp, value
+FROM sensor_log
+WHERE "offset" >= 100 AND "offset" < 5000
+"""
