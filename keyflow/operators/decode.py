@@ -24,6 +24,12 @@ from keyflow.sources.registry import SchemaRegistry
 PAYLOAD = "payload"
 SCHEMA_ID = "schema_id"
 REASON = "reason"
+DECODED, QUARANTINED = "decoded", "quarantined"
+
+
+def record_status(reason_col: str = REASON):
+    """``decoded`` or ``quarantined``: a partition column splitting one decode into its two outputs."""
+    return F.when(F.col(reason_col).isNull(), F.lit(DECODED)).otherwise(F.lit(QUARANTINED))
 
 
 def decode_frames(df: DataFrame, decoder: FrameDecoder, keep: Sequence[str] | None = None,

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from keyflow.functions.rules import rule_alerts, sensor_rules
 from keyflow.operators.aggregates import tumbling
-from keyflow.operators.decode import decode_frames, flatten
+from keyflow.operators.decode import DECODED, QUARANTINED, record_status, decode_frames, flatten
 from keyflow.operators.tables import latest_by_key
 from keyflow.plans.common import SUBJECTS, archive, decoded, registry
 from keyflow.session import scratch_path
@@ -59,16 +59,16 @@ def sensor_readings_decode(spark: SparkSession, data_dir: str, output: str | Non
         header_count().alias("header_count"), "value")
     rows = decode_frames(records, decoder, keep=["key", "partition", "offset", "event_ts", "header_count"],
                          with_reason=True)
-    rows = flatten(distinct_records(rows)).withColumn("quarantined", F.col("reason").isNotNull())
+    rows = flatten(distinct_records(rows)).withColumn("status", record_status())
     path = output or scratch_path(spark, "sensor_readings")
-    stored = write_table(rows, path, partition_by=["quarantined"])
-    return stored.where(~F.col("quarantined")).select(
+    stored = write_table(rows, path, partition_by=["status"])
+    return stored.where(F.col("status") == DECODED).select(
         "key", "partition", "offset", "event_ts", *READING_FIELDS, "header_count")
 
 
 def sensor_quarantine(stored: DataFrame) -> DataFrame:
     """Rejected records of a stored decode: partition, offset, reason."""
-    return stored.where(F.col("quarantined")).select("partition", "offset", "reason")
+    return stored.where(F.col("status") == QUARANTINED).select("partition", "offset", "reason")
 
 
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:

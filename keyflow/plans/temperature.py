@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.rules import severity
 from keyflow.operators.aggregates import seeded_max, tumbling
-from keyflow.operators.decode import REASON, audit_frames, decode_frames, encode_frames, flatten
+from keyflow.operators.decode import DECODED, QUARANTINED, record_status, REASON, audit_frames, decode_frames, encode_frames, flatten
 from keyflow.operators.joins import asof_join, join_table
 from keyflow.operators.tables import compact_log, current_table, latest_by_key
 from keyflow.plans.common import SUBJECTS, archive, registry
@@ -51,8 +51,8 @@ def temperature_decode_versions(spark: SparkSession, data_dir: str, quarantine:
                                          with_reason=True, with_schema_id=True, reg=reg))
     versions = F.create_map(*[x for i in reg.ids(SUBJECTS[TOPIC]) for x in (F.lit(i), F.lit(reg.version(i)))])
     path = quarantine or scratch_path(spark, "temperature_decode")
-    stored = write_table(rows.withColumn("quarantined", F.col(REASON).isNotNull()), path, partition_by=["quarantined"])
-    return stored.where(~F.col("quarantined")).select(
+    stored = write_table(rows.withColumn("status", record_status()), path, partition_by=["status"])
+    return stored.where(F.col("status") == DECODED).select(
         "partition", "offset", "key", "timestamp", "schema_id", versions[F.col("schema_id")].alias("version"),
         "id", "temperature", "humidity", "read_at")
 
