@@ -72,15 +72,22 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     part = keys + ["_slice"]
     base = df.withColumn("_slice", slice_col).repartition(*[F.col(c) for c in part])
     if dedupe_on:
-        base = base.dropDuplicates(part + list(dedupe_on))
+        # copies are whole-row equal and share (keys, slice): a hash distinct in the same partitioning
+        base = base.distinct()
     per_slice = base.groupBy(*part).agg(*[_PARTIAL[k](_col(c)).alias(n) for n, (k, c) in aggs.items()])
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_slice.select(*part, *[_COMBINE[k](F.col(n)).over(earlier).alias(f"_before_{n}")
-                                       for n, (k, c) in aggs.items()])
+    prefix = per_slice.select(*[F.col(c).alias(f"_p_{c}") for c in part],
+                              *[_COMBINE[k](F.col(n)).over(earlier).alias(f"_before_{n}")
+                                for n, (k, c) in aggs.items()])
     end = 0 if inclusive else -1
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     within = base.select("*", *[_PARTIAL[k](_col(c)).over(inside).alias(f"_in_{n}") for n, (k, c) in aggs.items()])
-    joined = within.join(prefix, part, "inner")
+    # null-safe equality keeps null keys and lets both sides share one scan and shuffle of ``base``
+    cond = None
+    for c in part:
+        eq = within[c].eqNullSafe(prefix[f"_p_{c}"])
+        cond = eq if cond is None else cond & eq
+    joined = within.join(prefix, cond, "inner")
     outs = []
     for n, (k, _) in aggs.items():
         before, inner = F.col(f"_before_{n}"), F.col(f"_in_{n}")

@@ -74,10 +74,17 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
 def distinct_records(df: DataFrame, id_cols: Sequence[str] = RECORD_ID) -> DataFrame:
     """One row per record: whole-row copies of a (partition, offset) count once.
 
-    This is a shuffle on the record id, whose values are spread evenly, so it
-    never skews; callers project to the columns they need first.
+    Copies are equal in every column, and stay equal through any per-row
+    step, so a plain ``distinct`` of the projected row removes them: a hash
+    aggregate, partially applied before its shuffle, which hashes the whole
+    row (``id_cols`` among it) and so spreads evenly and never skews.
+    Callers project to the columns they need first; ``id_cols`` must be
+    among them.
     """
-    return df.dropDuplicates(list(id_cols))
+    missing = [c for c in id_cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns {missing} are not selected")
+    return df.distinct()
 
 
 def key_text(col: str | Column = "key") -> Column:
