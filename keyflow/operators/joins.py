@@ -42,7 +42,7 @@ def validity_intervals(versions: DataFrame, key: str, time_col: str, order: Sequ
 
 
 def asof_join(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str,
-              version_order: Sequence[str], bucket_seconds: int = 3600,
+              version_order: Sequence[str], bucket_seconds: int = 3600, horizon=None,
               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Attach to each event the version of its key current at the event's time.
 
@@ -50,32 +50,36 @@ def asof_join(events: DataFrame, versions: DataFrame, key: str, event_time: str,
     event at the same instant pair up) until the next version of the key.
     Events before a key's first version, or of unknown keys, drop.
 
-    No event meets more than the one version it needs: bounded spans are
-    split into time buckets and joined on (key, bucket), and each key's last,
-    open-ended version is joined on the key alone.  A hot key is thereby
-    spread over its time buckets instead of one task, and no event is paired
-    with all versions of its key.  Version columns keep their names; event
-    columns must not clash with them.
+    No event meets more than the one version it needs: every version's span
+    is cut into time buckets and events join on (key, bucket), so a hot key
+    is spread over its buckets instead of one task and no event is paired
+    with all versions of its key.  The last version of a key is open-ended;
+    its span is cut up to ``horizon``, the latest event time (computed from
+    ``events`` when not given; pass it when a cheaper source knows it).
+    Version columns keep their names; event columns must not clash with them.
     """
+    if horizon is None:
+        horizon = events.agg(F.max(event_time)).first()[0]
     spans = validity_intervals(versions, key, version_time, version_order)
     vcols = [c for c in versions.columns if c != key]
+    if horizon is None:  # no events at all
+        return events.join(spans.select(key, *vcols), on=key, how="inner").where(F.lit(False))
     bucket = F.lit(bucket_seconds)
 
     def bucket_of(c: Column) -> Column:
         return F.floor(F.unix_seconds(c) / bucket)
 
-    bounded = (spans.where(F.col("valid_to").isNotNull() & (F.col("valid_to") > F.col("valid_from")))
-               .withColumn("_bucket", F.explode(F.sequence(
-                   bucket_of(F.col("valid_from")),
-                   bucket_of(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"))))))
-    tail = spans.where(F.col("valid_to").isNull())
-
+    last_instant = F.coalesce(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"),
+                              F.lit(horizon).cast("timestamp"))
+    cut = (spans.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+           .withColumn("_bucket", F.explode(F.sequence(
+               bucket_of(F.col("valid_from")),
+               F.greatest(bucket_of(last_instant), bucket_of(F.col("valid_from")))))))
     ev = events.withColumn("_bucket", bucket_of(F.col(event_time)))
-    in_span = (F.col(event_time) >= F.col("valid_from")) & (F.col(event_time) < F.col("valid_to"))
-    left = _measured_join(ev, bounded, [key, "_bucket"], in_span, max_broadcast_rows)
-    right = _measured_join(ev, tail, [key], F.col(event_time) >= F.col("valid_from"), max_broadcast_rows)
-    cols = [c for c in events.columns] + vcols
-    return left.select(*cols).unionByName(right.select(*cols))
+    in_span = (F.col(event_time) >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col(event_time) < F.col("valid_to")))
+    joined = _measured_join(ev, cut, [key, "_bucket"], in_span, max_broadcast_rows)
+    return joined.select(*events.columns, *vcols)
 
 
 def _measured_join(events: DataFrame, table: DataFrame, keys: Sequence[str], cond: Column,

@@ -247,8 +247,10 @@ def critical_temperature_asof(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("offset").alias("version_offset"), "present", "temperature_threshold")
     rows = distinct_records(reading_rows(spark, data_dir, keep=("partition", "offset", "key", "timestamp"), reg=reg)
                             .where(F.col("key").isNotNull()))
+    # the latest reading time, from one column of the archive (no decoding)
+    horizon = archive(spark, data_dir, TOPIC).agg(F.max("timestamp")).first()[0]
     joined = asof_join(rows, versions, "key", "timestamp", "version_ts",
-                       ["version_ts", "version_partition", "version_offset"])
+                       ["version_ts", "version_partition", "version_offset"], horizon=horizon)
     return threshold_alerts(joined.where(F.col("present"))).select(*ALERT_COLUMNS)
 
 
