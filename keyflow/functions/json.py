@@ -1,49 +1,62 @@
-"""JSON payload columns, typed by the JSON value itself.
+"""JSON payload fields, typed by the JSON value itself.
 
-Payload text is parsed into Spark's VARIANT type, which keeps each value's
-JSON type; a field is taken only when it has the expected type (an integer
-stays an integer, ``"12"`` is not one).  Everything runs in the JVM.
+A payload is parsed once into VARIANT fields (``from_json`` with a VARIANT
+schema), so each field keeps its JSON type: a field is taken only when it has
+the expected type (an integer stays an integer, ``"12"`` is not one).
+
+The parse runs inside a one-row ``inline`` generator.  Catalyst does not push
+filters on a generator's output below it, so predicates on the fields (for
+example "created_at is valid") never copy the parse into a filter; each
+payload is parsed exactly once, in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from typing import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+CORRUPT = "corrupt"
 
-
-# one object: braces first and last, JSON white space around (the parser itself stops after one value)
+# one object: braces first and last with JSON white space around (the parser
+# accepts a first value and ignores what trails it)
 _ONE_OBJECT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 
 
-def json_object(text: Column) -> Column:
-    """The parsed document when ``text`` is exactly one JSON object, else null."""
-    doc = F.try_parse_json(text)
-    return F.when(text.rlike(_ONE_OBJECT) & F.schema_of_variant(doc).startswith("OBJECT"), doc)
-
-
-def _field(doc: Column, name: str) -> Column:
-    return F.try_variant_get(doc, f"$['{name}']", "variant")
-
-
-def json_integer(doc: Column, name: str, type_name: str = "int") -> Column:
-    """Field ``name`` when it is a JSON integer fitting ``type_name``, else null."""
-    v = _field(doc, name)
+def with_json_fields(df: DataFrame, text: str | Column, names: Sequence[str], prefix: str = "_j_") -> DataFrame:
+    """Add ``<prefix><name>`` VARIANT columns for JSON fields and ``<prefix>is_object``.
+
+    ``is_object`` is true when the text is exactly one JSON object (white
+    space around it allowed); fields of other texts are null.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    schema = ", ".join(f"`{n}` variant" for n in names) + f", `_{CORRUPT}` string"
+    parsed = F.from_json(t, schema, {"columnNameOfCorruptRecord": f"_{CORRUPT}"})
+    base = df.withColumn(f"{prefix}text", t)
+    out = base.select(*base.columns, F.inline(F.array(parsed)))
+    out = out.toDF(*base.columns, *[prefix + n for n in names], f"{prefix}{CORRUPT}")
+    is_object = (F.col(f"{prefix}text").isNotNull() & F.col(f"{prefix}{CORRUPT}").isNull()
+                 & F.col(f"{prefix}text").rlike(_ONE_OBJECT))
+    out = out.withColumn(f"{prefix}is_object", is_object)
+    for n in names:
+        out = out.withColumn(prefix + n, F.when(F.col(f"{prefix}is_object"), F.col(prefix + n)))
+    return out.drop(f"{prefix}text", f"{prefix}{CORRUPT}")
+
+
+def json_integer(field: str | Column, type_name: str = "int") -> Column:
+    """A VARIANT field as an integer when it is a JSON integer fitting ``type_name``, else null."""
+    v = F.col(field) if isinstance(field, str) else field
     return F.when(F.schema_of_variant(v).isin(*INT_TYPES), F.try_variant_get(v, "$", type_name))
 
 
-def json_string(doc: Column, name: str) -> Column:
-    """Field ``name`` when it is a JSON string (kept as written), else null."""
-    v = _field(doc, name)
+def json_string(field: str | Column) -> Column:
+    """A VARIANT field as text when it is a JSON string (kept as written), else null."""
+    v = F.col(field) if isinstance(field, str) else field
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def utc_timestamp(text: Column, fmt: str) -> Column:
     """Parse zone-less text as UTC, whatever the session time zone."""
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
-
-
-def to_json_text(*cols: str | Column) -> Column:
-    """Compact JSON object of the columns, keys in column order, non-ASCII unescaped."""
-    return F.to_json(F.struct(*cols))

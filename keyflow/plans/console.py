@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.json import json_integer, json_object
+from keyflow.functions.json import json_integer, with_json_fields
 from keyflow.sources.archive import read_table
 
 
@@ -45,10 +45,10 @@ def parse_keyed_lines(spark: SparkSession, data_dir: str, rejected: dict | None
 
 def temperature_readings(records: DataFrame) -> DataFrame:
     """Typed readings from JSON values; ``corrupt`` when a value is not one JSON object."""
-    doc = json_object(F.col("value"))
-    return records.select("key", json_integer(doc, "id").alias("id"),
-                          json_integer(doc, "temperature").alias("temperature"),
-                          doc.isNull().alias("corrupt"))
+    parsed = with_json_fields(records, "value", ["id", "temperature"])
+    return parsed.select("key", json_integer("_j_id").alias("id"),
+                         json_integer("_j_temperature").alias("temperature"),
+                         (~F.col("_j_is_object")).alias("corrupt"))
 
 
 def console_temperature_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.json import json_object, json_integer, json_string, utc_timestamp
+from keyflow.functions.json import json_integer, json_string, utc_timestamp, with_json_fields
 from keyflow.operators.aggregates import tumbling
 from keyflow.operators.decode import REASON, decode_frames, flatten
 from keyflow.operators.joins import join_table
@@ -50,20 +50,21 @@ def parse_changes(records: DataFrame) -> DataFrame:
 
     Reasons: ``null_value``, ``not_json_object``, ``bad_created_at``.  Fields
     keep a value only when it has the JSON type expected (integers for ids,
-    a string for ``change_type``).
+    a string for ``change_type``).  Each payload is parsed once.
     """
-    text = F.col("value").cast("string")
-    doc = json_object(text)
-    created = json_string(doc, "created_at")
-    valid_created = created.rlike(CREATED_AT_PATTERN) & utc_timestamp(created, CREATED_AT_FORMAT).isNotNull()
+    parsed = with_json_fields(records, F.col("value").cast("string"),
+                              ["uuid", "title_id", "change_type", "created_at"])
+    created = json_string("_j_created_at")
+    event_time = utc_timestamp(created, CREATED_AT_FORMAT)
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
-              .when(doc.isNull(), F.lit("not_json_object"))
-              .when(created.isNull() | ~valid_created, F.lit("bad_created_at")))
-    return records.select(
+              .when(~F.col("_j_is_object"), F.lit("not_json_object"))
+              .when(created.isNull() | ~created.rlike(CREATED_AT_PATTERN) | event_time.isNull(),
+                    F.lit("bad_created_at")))
+    return parsed.select(
         "partition", "offset", key_text().alias("rowkey"),
-        json_integer(doc, "uuid").alias("uuid"), json_integer(doc, "title_id").alias("title_id"),
-        json_string(doc, "change_type").alias("change_type"), created.alias("created_at"),
-        utc_timestamp(created, CREATED_AT_FORMAT).alias("event_time"), reason.alias(REASON))
+        json_integer("_j_uuid").alias("uuid"), json_integer("_j_title_id").alias("title_id"),
+        json_string("_j_change_type").alias("change_type"), created.alias("created_at"),
+        event_time.alias("event_time"), reason.alias(REASON))
 
 
 def production_changes(spark: SparkSession, data_dir: str) -> DataFrame:
