@@ -177,10 +177,7 @@ def fold_float32(df: DataFrame, keys: Sequence[str], order: Sequence[str], amoun
             totals = np.zeros(nseg, dtype=np.float32)
             if continues:
                 totals[0] = carry_total
-            for step in range(int(lengths.max())):
-                active = lengths > step
-                idx = starts[active] + step
-                totals[active] = (totals[active].astype(np.float64) + values[idx].astype(np.float64)).astype(np.float32)
+            _fold_segments(values, starts, lengths, totals)
             counts = None
             if count_col:
                 counts = np.bincount(seg, weights=pdf[count_col].to_numpy(dtype=np.float64), minlength=nseg).astype(np.int64)
@@ -202,6 +199,27 @@ def fold_float32(df: DataFrame, keys: Sequence[str], order: Sequence[str], amoun
     return data.mapInPandas(run, schema)
 
 
+SHORT_RUN = 16
+
+
+def _fold_segments(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, totals: np.ndarray) -> None:
+    """Fold each segment of ``values`` onto ``totals`` with float32 rounding after every addition.
+
+    Short segments advance together, one step per round; each long segment
+    is folded by ``np.add.accumulate`` in float32, which adds strictly left
+    to right in that precision.
+    """
+    short = lengths <= SHORT_RUN
+    for step in range(int(lengths[short].max()) if short.any() else 0):
+        active = short & (lengths > step)
+        idx = starts[active] + step
+        totals[active] = (totals[active].astype(np.float64) + values[idx].astype(np.float64)).astype(np.float32)
+    for seg in np.nonzero(~short)[0]:
+        run = values[starts[seg]:starts[seg] + lengths[seg]]
+        totals[seg] = np.add.accumulate(np.concatenate([[totals[seg]], run]).astype(np.float32),
+                                        dtype=np.float32)[-1]
+
+
 def _fold_row(keys, key, total, count, out_total, count_col, out_count) -> pd.DataFrame:
     row = {k: [v] for k, v in zip(keys, key)}
     row[out_total] = np.array([total], dtype=np.float32)

@@ -38,10 +38,9 @@ class SchemaRegistry:
     def from_table(cls, df: DataFrame, subjects: Iterable[str] | None = None) -> "SchemaRegistry":
         """Load the registry; ``subjects`` limits which schema texts are fetched."""
         cols = df.select("schema_id", "subject", "version", "schema_text")
-        n = cols.count()
-        if n > MAX_SCHEMAS:
-            raise ValueError(f"registry has {n} schemas; more than {MAX_SCHEMAS} is not a registry")
-        rows = cols.collect()
+        rows = cols.limit(MAX_SCHEMAS + 1).collect()
+        if len(rows) > MAX_SCHEMAS:
+            raise ValueError(f"registry has more than {MAX_SCHEMAS} schemas; that is not a registry")
         wanted = set(subjects) if subjects is not None else None
         return cls(SchemaEntry(int(r.schema_id), r.subject, int(r.version),
                                r.schema_text if wanted is None or r.subject in wanted else "")
