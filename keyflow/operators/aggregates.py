@@ -226,3 +226,51 @@ def _fold_row(keys, key, total, count, out_total, count_col, out_count) -> pd.Da
     if count_col:
         row[out_count or count_col] = np.array([count], dtype=np.int64).astype(np.int32)
     return pd.DataFrame(row)
+
+
+def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], step: Callable, init: Callable,
+               out_schema: T.StructType, finish: Callable | None = None,
+               dedupe_on: Sequence[str] | None = None) -> DataFrame:
+    """A user's fold per key, over the key's rows in ``order``, with typed state.
+
+    ``init()`` gives a key's starting state, ``step(state, rows)`` folds a
+    pandas frame of consecutive rows of one key (in order) into a new state,
+    and ``finish(key_tuple, state)`` returns the output row as a dict (by
+    default the key columns and the state, when the state is a dict).  Rows
+    are hash-partitioned by key and sorted; each task streams its rows in
+    Arrow batches and carries one state across batch boundaries, so a hot key
+    costs time, not memory.  Prefer the decomposable aggregates when the fold
+    is a sum, count or maximum.
+    """
+    from keyflow.session import ship_package
+
+    ship_package(df.sparkSession)
+    keys, order = list(keys), list(order)
+    data = df.repartition(*keys)
+    if dedupe_on:
+        data = data.dropDuplicates(keys + list(dedupe_on))
+    data = data.sortWithinPartitions(*keys, *order)
+    finish = finish or (lambda key, state: {**dict(zip(keys, key)), **state})
+
+    def run(batches: Iterable[pd.DataFrame]):
+        current, state = None, None
+        out = []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            key_values = list(zip(*[pdf[k].tolist() for k in keys]))
+            change = [0] + [i for i in range(1, len(pdf)) if key_values[i] != key_values[i - 1]] + [len(pdf)]
+            for a, b in zip(change[:-1], change[1:]):
+                key = key_values[a]
+                if key != current:
+                    if current is not None:
+                        out.append(finish(current, state))
+                    current, state = key, init()
+                state = step(state, pdf.iloc[a:b])
+            if out:
+                yield pd.DataFrame(out, columns=out_schema.names)
+                out = []
+        if current is not None:
+            yield pd.DataFrame([finish(current, state)], columns=out_schema.names)
+
+    return data.mapInPandas(run, out_schema)

@@ -56,3 +56,9 @@ def decoded(spark: SparkSession, data_dir: str, table: str, fields: Sequence[str
 
 def with_key_text(df: DataFrame, src: str = "key", name: str = "key") -> DataFrame:
     return df.withColumn(name, F.col(src).cast("string"))
+
+
+def declare_stream(df: DataFrame, name: str) -> DataFrame:
+    """Expose a decoded topic (batch or streaming) as a named relation for SQL queries."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -116,3 +116,15 @@ def test_asof_join_matches_brute_force(spark, versions, events, bucket):
         if current is not None:
             want[eid] = (current[4], current[5])
     assert got == want
+
+
+def test_keyed_fold_in_order(spark):
+    from pyspark.sql import types as T
+
+    from keyflow.operators.aggregates import keyed_fold
+    rows = [("a", 3, 1), ("a", 1, 10), ("b", 2, 5), ("a", 2, 100), ("b", 1, 7)]
+    df = spark.createDataFrame(rows, "k string, o int, v int").repartition(3)
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("seq", T.StringType())])
+    out = keyed_fold(df, ["k"], ["o"], step=lambda s, part: s + [str(v) for v in part["v"]], init=list,
+                     out_schema=schema, finish=lambda key, s: {"k": key[0], "seq": ",".join(s)})
+    assert sorted((r.k, r.seq) for r in out.collect()) == [("a", "10,100,1"), ("b", "7,5")]
