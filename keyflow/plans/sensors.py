@@ -8,15 +8,13 @@ with humidity below 30 ``LOW_HUMIDITY``; NaN raises nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.functions.rules import rule_alerts, sensor_rules
 from keyflow.operators.aggregates import tumbling
-from keyflow.operators.decode import DECODED, QUARANTINED, record_status, decode_frames, flatten
+from keyflow.operators.decode import DECODED, QUARANTINED, decode_frames, flatten, record_status
 from keyflow.operators.tables import latest_by_key
 from keyflow.plans.common import SUBJECTS, archive, decoded, registry
 from keyflow.session import scratch_path

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.rules import severity
 from keyflow.operators.aggregates import seeded_max, tumbling
-from keyflow.operators.decode import DECODED, QUARANTINED, record_status, REASON, audit_frames, decode_frames, encode_frames, flatten
+from keyflow.operators.decode import (DECODED, REASON, audit_frames, decode_frames, encode_frames, flatten,
+                                      record_status)
 from keyflow.operators.joins import asof_join, join_table
 from keyflow.operators.tables import compact_log, current_table, latest_by_key
 from keyflow.plans.common import SUBJECTS, archive, registry

@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from keyflow.operators.aggregates import running_totals, time_slice
 from keyflow.operators.joins import asof_join

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 import brute
 from keyflow.operators.aggregates import late_records

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from keyflow.functions.rules import rule_alerts, sensor_rules
 from keyflow.plans import sensors
-from keyflow.sources.documents import read_documents, write_documents
+from keyflow.sources.documents import read_documents
 
 
 def _expected_alerts(sf001):
@@ -48,8 +48,7 @@ def test_documents_are_replaced_on_reload(spark, sf001):
     second = sensors.alert_document_count(spark, sf001, collection).toPandas().set_index("alert_type")
     assert dict(first.documents) == dict(second.documents)
     docs = read_documents(spark, collection, sensors.DOCUMENT_SCHEMA)
-    assert dict(docs.schema.fields and [(f.name, f.dataType.simpleString()) for f in docs.schema])["timestamp"] == \
-        "timestamp"
+    assert dict(docs.dtypes)["timestamp"] == "timestamp"
     assert docs.select("_id").distinct().count() == docs.count() == int(first.documents.sum())
     assert len(os.listdir(collection)) >= 2  # two loads stored, one document per id visible
 
