@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.avro import REASONS
 from keyflow.functions.rules import severity
 from keyflow.operators.aggregates import seeded_max, tumbling
 from keyflow.operators.decode import (DECODED, REASON, audit_frames, decode_frames, encode_frames, flatten,
@@ -72,13 +73,22 @@ def evolve_forward(spark: SparkSession, data_dir: str, reader_id: int = 21) -> D
 
 
 def contract_audit(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Records per reason a contract rejects them (or ``valid``); rejects are quarantined."""
+    """Records per reason a contract rejects them (or ``valid``); rejects are quarantined.
+
+    One pass: rejected records are written to the quarantine with their
+    reason while an observation counts every reason, so valid records are
+    never copied; they stay where they are for the jobs that read them.
+    """
     reg = registry(spark, data_dir)
     records = distinct_records(archive(spark, data_dir, TOPIC).select("partition", "offset", "value"))
     audited = audit_frames(records, reg, SUBJECTS[TOPIC])
-    path = quarantine or scratch_path(spark, "temperature_audit")
-    stored = write_table(audited, path, partition_by=[REASON])
-    return stored.groupBy(REASON).agg(F.count(F.lit(1)).alias("records"))
+    reasons = ("valid",) + REASONS
+    counts = Observation("contract_audit")
+    observed = audited.observe(counts, *[F.sum((F.col(REASON) == r).cast("long")).alias(r) for r in reasons])
+    path = quarantine or scratch_path(spark, "temperature_quarantine")
+    observed.where(F.col(REASON) != "valid").write.partitionBy(REASON).parquet(path)
+    found = [(r, int(counts.get[r] or 0)) for r in reasons]
+    return spark.createDataFrame([(r, n) for r, n in found if n > 0], "reason string, records long")
 
 
 def avro_encode(spark: SparkSession, data_dir: str, target_id: int = 22) -> DataFrame:
