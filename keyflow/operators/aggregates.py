@@ -137,8 +137,9 @@ def fold_float32(df: DataFrame, keys: Sequence[str], order: Sequence[str], amoun
     Floating-point addition is not associative, so the fold cannot be split;
     rows are hash-partitioned by key and sorted, and each task streams its
     sorted rows through ``mapInPandas`` carrying one accumulator across Arrow
-    batches, so memory stays bounded even for a hot key.  Within a batch all
-    keys advance together one step at a time.  ``count_col`` is summed as a
+    batches, so memory stays bounded even for a hot key.  Within a batch,
+    short runs of many keys advance together one step at a time and long runs
+    are folded in C by ``np.add.accumulate``.  ``count_col`` is summed as a
     32-bit integer alongside.  ``dedupe_on`` drops whole-row copies (equal
     record ids) inside the same shuffle.
     """

@@ -9,7 +9,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyflow.operators.decode import decode_frames, flatten
 from keyflow.sources.archive import distinct_records, read_archive, read_table, table_path
@@ -54,10 +53,6 @@ def decoded(spark: SparkSession, data_dir: str, table: str, fields: Sequence[str
     return distinct_records(out) if dedupe else out
 
 
-def with_key_text(df: DataFrame, src: str = "key", name: str = "key") -> DataFrame:
-    return df.withColumn(name, F.col(src).cast("string"))
-
-
 def declare_stream(df: DataFrame, name: str) -> DataFrame:
     """Expose a decoded topic (batch or streaming) as a named relation for SQL queries."""
     df.createOrReplaceTempView(name)

@@ -15,7 +15,7 @@ from keyflow.operators.aggregates import tumbling
 from keyflow.operators.decode import REASON, decode_frames, flatten
 from keyflow.operators.joins import join_table
 from keyflow.operators.tables import current_table
-from keyflow.plans.common import SUBJECTS, archive, registry
+from keyflow.plans.common import SUBJECTS, archive, declare_stream, registry
 from keyflow.session import scratch_path
 from keyflow.sources.archive import distinct_records, key_text
 from keyflow.sources.sinks import write_table
@@ -85,8 +85,7 @@ def production_changes_stream(spark: SparkSession, data_dir: str, view: str = "p
     if skipped is not None:
         skipped["by_reason"] = (parsed.where(F.col(REASON).isNotNull())
                                 .groupBy(REASON).agg(F.count(F.lit(1)).alias("records")))
-    parsed.where(F.col(REASON).isNull()).select(*CHANGE_COLUMNS).createOrReplaceTempView(view)
-    return spark.table(view)
+    return declare_stream(parsed.where(F.col(REASON).isNull()).select(*CHANGE_COLUMNS), view)
 
 
 def production_changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
