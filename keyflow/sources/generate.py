@@ -126,3 +126,18 @@ def generate_table(spark: SparkSession, rows: int, rules: Mapping[str, object],
     base = spark.range(0, rows, numPartitions=partitions) if partitions else spark.range(0, rows)
     base = base.withColumnRenamed("id", "row")
     return base.select("row", *[rule.column(seed, name).alias(name) for name, rule in rules.items()])
+
+
+def generate_stream(spark: SparkSession, rules: Mapping[str, object], seed: int = 0,
+                    rows_per_batch: int = 1000, partitions: int | None = None) -> DataFrame:
+    """The same rule-generated rows as a stream: row numbers from the ``rate-micro-batch`` source.
+
+    Each micro-batch carries the next ``rows_per_batch`` row numbers, so a
+    stream that is stopped and restarted from its checkpoint continues the
+    sequence, and its rows equal :func:`generate_table`'s.
+    """
+    reader = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
+    if partitions:
+        reader = reader.option("numPartitions", partitions)
+    base = reader.load().select(F.col("value").alias("row"))
+    return base.select("row", *[rule.column(seed, name).alias(name) for name, rule in rules.items()])

@@ -118,3 +118,21 @@ def test_generated_table_is_reproducible(spark, sf001):
     assert pa_.soil_fertility.between(30, 90).all()
     steps = (pa_.timestamp.diff().dropna().dt.total_seconds() == 30).all()
     assert steps and str(pa_.timestamp.iloc[0]).startswith("2026-03-02 00:00:00")
+
+
+def test_generated_stream_equals_table(spark):
+    import datetime as dt
+
+    from keyflow.sources.generate import Iteration, Range, Regex, generate_stream, generate_table
+    from keyflow.streaming import jobs
+    rules = {"sensor_id": Regex("sensor_0[0-1][0-9]"),
+             "timestamp": Iteration(dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), dt.timedelta(seconds=30)),
+             "temperature": Range(-2, 40, "float")}
+    out = tempfile.mkdtemp(prefix="gen-")
+    for _ in range(2):  # a stop and a restart continue the row sequence
+        jobs.run_available(generate_stream(spark, rules, seed=5, rows_per_batch=500), os.path.join(out, "ckpt"),
+                           path=os.path.join(out, "rows"))
+    streamed = spark.read.parquet(os.path.join(out, "rows"))
+    n = streamed.count()
+    assert n >= 1000
+    assert streamed.exceptAll(generate_table(spark, n, rules, seed=5)).count() == 0
