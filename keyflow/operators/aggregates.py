@@ -50,7 +50,8 @@ def seeded_max(c: str | Column, seed=0) -> Column:
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    aggs: Mapping[str, tuple[str, str | Column]], slice_col: Column,
-                   inclusive: bool = True, dedupe_on: Sequence[str] | None = None) -> DataFrame:
+                   inclusive: bool = True, dedupe_on: Sequence[str] | None = None,
+                   fanout: int = 4096) -> DataFrame:
     """Per row, aggregates over the rows of its key up to it in ``order``.
 
     ``aggs`` maps an output name to ``(kind, column)`` with kind ``sum``,
@@ -61,9 +62,11 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     one task.  Instead the order is cut into slices by ``slice_col``, which
     must not decrease along ``order`` (a second of event time, a block of
     offsets).  Rows are shuffled once by ``(keys, slice)``; each slice's totals
-    are reduced to one row, a small window over those rows gives every slice
-    the total of the slices before it, and a window inside each slice adds the
-    running part.  A task therefore holds at most one slice of one key.
+    are reduced to one row; the totals of all earlier slices come from two
+    small windows, one over blocks of ``fanout`` slices per key and one over
+    the slices inside each block; a window inside each slice adds the running
+    part.  Every window, and every task, therefore holds at most one slice of
+    one key, ``fanout`` slice totals, or one total per block of a key.
 
     ``dedupe_on`` removes whole-row copies (equal record ids) in the same
     shuffle, which is exact because copies fall in the same slice.
@@ -74,33 +77,47 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     if dedupe_on:
         # copies are whole-row equal and share (keys, slice): a hash distinct in the same partitioning
         base = base.distinct()
-    per_slice = base.groupBy(*part).agg(*[_PARTIAL[k](_col(c)).alias(n) for n, (k, c) in aggs.items()])
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_slice.select(*[F.col(c).alias(f"_p_{c}") for c in part],
-                              *[_COMBINE[k](F.col(n)).over(earlier).alias(f"_before_{n}")
-                                for n, (k, c) in aggs.items()])
+    names = list(aggs)
+    kinds = {n: k for n, (k, _) in aggs.items()}
+    per_slice = (base.groupBy(*part).agg(*[_PARTIAL[k](_col(c)).alias(n) for n, (k, c) in aggs.items()])
+                 .withColumn("_block", F.floor(F.col("_slice") / F.lit(fanout))))
+    per_block = per_slice.groupBy(*keys, "_block").agg(*[_COMBINE[kinds[n]](F.col(n)).alias(n) for n in names])
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_before = per_block.select(*[F.col(c).alias(f"_b_{c}") for c in keys + ["_block"]],
+                                    *[_COMBINE[kinds[n]](F.col(n)).over(earlier_blocks).alias(f"_bb_{n}")
+                                      for n in names])
+    earlier_slices = (Window.partitionBy(*keys, "_block").orderBy("_slice")
+                      .rowsBetween(Window.unboundedPreceding, -1))
+    slice_before = per_slice.select(*part, "_block", *[_COMBINE[kinds[n]](F.col(n)).over(earlier_slices)
+                                                        .alias(f"_bs_{n}") for n in names])
+    prefix = slice_before.join(block_before, _null_safe_on(slice_before, block_before, keys + ["_block"], "_b_"),
+                               "inner")
+    prefix = prefix.select(*[F.col(c).alias(f"_p_{c}") for c in part],
+                           *[_merge(kinds[n], F.col(f"_bb_{n}"), F.col(f"_bs_{n}")).alias(f"_before_{n}")
+                             for n in names])
     end = 0 if inclusive else -1
     inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     within = base.select("*", *[_PARTIAL[k](_col(c)).over(inside).alias(f"_in_{n}") for n, (k, c) in aggs.items()])
     # null-safe equality keeps null keys and lets both sides share one scan and shuffle of ``base``
+    joined = within.join(prefix, _null_safe_on(within, prefix, part, "_p_"), "inner")
+    outs = [_merge(kinds[n], F.col(f"_before_{n}"), F.col(f"_in_{n}")).alias(n) for n in names]
+    return joined.select(*[F.col(c) for c in df.columns], *outs)
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str], prefix: str) -> Column:
     cond = None
-    for c in part:
-        eq = within[c].eqNullSafe(prefix[f"_p_{c}"])
+    for c in cols:
+        eq = left[c].eqNullSafe(right[prefix + c])
         cond = eq if cond is None else cond & eq
-    joined = within.join(prefix, cond, "inner")
-    outs = []
-    for n, (k, _) in aggs.items():
-        before, inner = F.col(f"_before_{n}"), F.col(f"_in_{n}")
-        if k in ("sum", "count"):
-            val = F.coalesce(before, F.lit(0)) + F.coalesce(inner, F.lit(0))
-            if not inclusive:
-                val = F.when(before.isNull() & inner.isNull(), F.lit(None)).otherwise(val)
-        elif k == "max":
-            val = F.greatest(before, inner)
-        else:
-            val = F.least(before, inner)
-        outs.append(val.alias(n))
-    return joined.select(*[F.col(c) for c in df.columns], *outs)
+    return cond
+
+
+def _merge(kind: str, a: Column, b: Column) -> Column:
+    """Combine two partial totals, either of which may be missing (null)."""
+    if kind in ("sum", "count"):
+        return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
+            F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    return F.greatest(a, b) if kind == "max" else F.least(a, b)
 
 
 def time_slice(time_col: str, millis: int = 1000) -> Column:

@@ -80,11 +80,12 @@ rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integer
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows_strategy, st.sampled_from([1, 7, 1000, 3_600_000]))
-def test_running_totals_match_cumulative_sums(spark, rows, slice_ms):
+@given(rows_strategy, st.sampled_from([1, 7, 1000, 3_600_000]), st.sampled_from([1, 2, 5, 4096]))
+def test_running_totals_match_cumulative_sums(spark, rows, slice_ms, fanout):
     data = [(k, T0 + dt.timedelta(seconds=s), s, v) for k, s, v in rows]
     df = spark.createDataFrame(data, "k string, t timestamp, o long, v int")
-    out = running_totals(df, ["k"], ["t", "o"], {"s": ("sum", "v"), "m": ("max", "v")}, time_slice("t", slice_ms))
+    out = running_totals(df, ["k"], ["t", "o"], {"s": ("sum", "v"), "m": ("max", "v")}, time_slice("t", slice_ms),
+                         fanout=fanout)
     got = {(r.k, r.o): (r.s, r.m) for r in out.collect()}
     pdf = pd.DataFrame(rows, columns=["k", "o", "v"]).sort_values("o")
     pdf["k"] = pdf["k"].fillna("<null>")
