@@ -56,7 +56,7 @@ def console_temperature_readings(spark: SparkSession, data_dir: str) -> DataFram
     return temperature_readings(parse_keyed_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB): split each line at its first comma.
+# The same result in DuckDB SQL (tables as views under their names): split each line at its first comma.
 PARSE_KEYED_LINES_SQL = """
 SELECT substr(line, 1, strpos(line, ',') - 1) AS key, substr(line, strpos(line, ',') + 1) AS value
 FROM console_lines

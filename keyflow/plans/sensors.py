@@ -204,7 +204,7 @@ def generate_sensor_table(spark: SparkSession, data_dir: str, rows: int = 1_000_
     return table.select("row", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-# Reference SQL (DuckDB, tables as views under their own names) for the raw scans.
+# The same results in DuckDB SQL (tables as views under their names) for the raw scans.
 TOPIC_ARCHIVE_SCAN_SQL = """
 SELECT DISTINCT ON (partition, "offset")
        key, value, topic, partition, "offset", timestamp,

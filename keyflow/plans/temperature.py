@@ -291,7 +291,7 @@ def device_log_compact(spark: SparkSession, data_dir: str, output: str | None =
     return read_written_archive(spark, path)
 
 
-# Reference SQL (DuckDB) for compaction: highest offset per (partition, key).
+# The same result in DuckDB SQL (tables as views under their names): highest offset per (partition, key).
 DEVICE_LOG_COMPACT_SQL = """
 SELECT key, value, topic, partition, "offset", timestamp, headers
 FROM (SELECT *, row_number() OVER (PARTITION BY partition, key ORDER BY "offset" DESC) AS rn

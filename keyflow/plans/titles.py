@@ -103,7 +103,7 @@ def production_changes_with_titles(spark: SparkSession, data_dir: str) -> DataFr
     return joined.select("partition", "offset", "uuid", "title_id", "change_type", "event_time", "title")
 
 
-# Reference SQL (DuckDB): usable production changes counted per change type and hour.
+# The same result in DuckDB SQL (tables as views under their names): usable production changes per change type and hour.
 PRODUCTION_CHANGES_PER_HOUR_SQL = """
 WITH records AS (
     SELECT DISTINCT ON (partition, "offset") TRY(decode(value)) AS txt FROM production_changes
