@@ -128,3 +128,63 @@ def test_keyed_fold_in_order(spark):
     out = keyed_fold(df, ["k"], ["o"], step=lambda s, part: s + [str(v) for v in part["v"]], init=list,
                      out_schema=schema, finish=lambda key, s: {"k": key[0], "seq": ",".join(s)})
     assert sorted((r.k, r.seq) for r in out.collect()) == [("a", "10,100,1"), ("b", "7,5")]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), st.integers(0, 30), st.floats(0, 500, width=32)),
+                min_size=1, max_size=40))
+def test_float_fold_across_arrow_batch_boundaries(spark, rows):
+    from keyflow.operators.aggregates import fold_float32
+    data = [(k, o, np.float32(v).item(), 1) for k, o, v in rows]
+    df = spark.createDataFrame(data, "k string, o int, v float, q int")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")  # keys then span many batches
+    try:
+        got = {r.k: (r.total, r.n) for r in fold_float32(df, ["k"], ["o"], "v", "q", "total", "n").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    want = {}
+    for k, o, v, q in sorted(data, key=lambda r: (r[0], r[1])):
+        total, n = want.get(k, (np.float32(0), 0))
+        want[k] = (np.float32(total + np.float32(v)), n + q)
+    assert {k: (np.float32(t).tobytes(), n) for k, (t, n) in got.items()} == \
+        {k: (t.tobytes(), n) for k, (t, n) in want.items()}
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 300)), min_size=1, max_size=40, unique=True),
+       st.sampled_from([1, 2, 3, 65536]))
+def test_late_flags_match_brute_force(spark, records, width):
+    from keyflow.operators.aggregates import late_records
+    # offsets per partition in list order, timestamps arbitrary (some late)
+    seen, data = {}, []
+    for p, secs in records:
+        seen[p] = seen.get(p, -1) + 1
+        data.append((p, seen[p], T0 + dt.timedelta(seconds=secs)))
+    df = spark.createDataFrame(data, "partition int, offset long, timestamp timestamp")
+    got = {(r.partition, r.offset): r.late for r in late_records(df, "timestamp", "1 minute", width=width).collect()}
+    want, stream_time = {}, {}
+    for p, o, t in data:
+        st_ = stream_time.get(p)
+        window_end = T0 + dt.timedelta(seconds=((t - T0).total_seconds() // 60 + 1) * 60)
+        want[(p, o)] = st_ is not None and window_end <= st_
+        stream_time[p] = t if st_ is None else max(st_, t)
+    assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", None]), st.integers(0, 5000)), min_size=1, max_size=40,
+                unique_by=lambda r: r[1]),
+       st.sampled_from([1000, 60_000]))
+def test_output_offsets_are_gap_free(spark, rows, slice_ms):
+    from keyflow.sources.topics import assign_offsets, key_partition
+    data = [(k, 0, i, T0 + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "key string, partition int, offset long, timestamp timestamp")
+    placed = df.withColumn("out_partition", key_partition("key", 2))
+    out = assign_offsets(placed, "out_partition", ["timestamp", "partition", "offset"], "timestamp",
+                         slice_ms=slice_ms).toPandas()
+    for _, part in out.groupby("out_partition"):
+        part = part.sort_values("out_offset")
+        assert list(part.out_offset) == list(range(len(part)))
+        assert list(part.timestamp) == sorted(part.timestamp)
+    assert (out[out.key.notna()].groupby("key").out_partition.nunique() == 1).all()
