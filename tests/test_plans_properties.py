@@ -188,3 +188,25 @@ def test_output_offsets_are_gap_free(spark, rows, slice_ms):
         assert list(part.out_offset) == list(range(len(part)))
         assert list(part.timestamp) == sorted(part.timestamp)
     assert (out[out.key.notna()].groupby("key").out_partition.nunique() == 1).all()
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["x", "y", "z"]), st.integers(0, 50), st.integers(-9, 9)),
+                min_size=1, max_size=40, unique_by=lambda r: (r[0], r[1])))
+def test_keyed_fold_across_arrow_batch_boundaries(spark, rows):
+    from pyspark.sql import types as T
+
+    from keyflow.operators.aggregates import keyed_fold
+    df = spark.createDataFrame(rows, "k string, o int, v int")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("seq", T.StringType())])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        out = keyed_fold(df, ["k"], ["o"], step=lambda s, part: s + [str(v) for v in part["v"]], init=list,
+                         out_schema=schema, finish=lambda key, s: {"k": key[0], "seq": ",".join(s)}).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    want = {}
+    for k, o, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        want.setdefault(k, []).append(str(v))
+    assert {r.k: r.seq for r in out} == {k: ",".join(v) for k, v in want.items()}
