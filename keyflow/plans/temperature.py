@@ -22,7 +22,7 @@ from keyflow.plans.common import SUBJECTS, archive, registry
 from keyflow.session import scratch_path
 from keyflow.sources.archive import distinct_records, key_text
 from keyflow.sources.sinks import write_table
-from keyflow.sources.topics import read_written_archive, write_archive
+from keyflow.sources.topics import forward_to_archive, key_partition, read_written_archive, write_archive
 
 TOPIC = "temperature_log"
 DEVICE_FIELDS = ("id", "serial", "firmware", "model", "temperature_threshold", "latitude", "longitude")
@@ -123,10 +123,14 @@ def high_temperature_rows(spark: SparkSession, data_dir: str, threshold: int = 3
 
 
 def high_temperature(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Readings of 30 degrees or more, forwarded with key and value unchanged."""
+    """Readings of 30 degrees or more, forwarded to an output topic archive with key and value unchanged."""
     kept = high_temperature_rows(spark, data_dir)
     path = output or scratch_path(spark, "high_temperature")
-    return write_table(kept.select("partition", "offset", "key", "value", "timestamp", "temperature"), path)
+    back = forward_to_archive(kept, path, "high-temperature", F.encode(F.col("key"), "UTF-8"), F.col("value"),
+                              "partition", "timestamp", ["timestamp", "partition", "offset"],
+                              carry=["offset", "temperature"])
+    return back.select(F.col("out_partition").alias("partition"), "offset", key_text("out_key").alias("key"),
+                       F.col("out_value").alias("value"), F.col("out_timestamp").alias("timestamp"), "temperature")
 
 
 def observe_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,11 +156,15 @@ def observe_flow(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def low_temperature(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Changelog of the below-30 table: updates below 30 kept, deletions removed."""
-    rows = reading_rows(spark, data_dir, keep=("partition", "offset", "key", "timestamp"))
+    """Changelog of the below-30 table (updates below 30 kept, deletions removed), written as a topic archive."""
+    rows = reading_rows(spark, data_dir, keep=("partition", "offset", "key", "timestamp"), extra=("value",))
     kept = distinct_records(rows.where(F.col("key").isNotNull() & (F.col("temperature") < 30)))
     path = output or scratch_path(spark, "low_temperature")
-    return write_table(kept.select("partition", "offset", "key", "id", "temperature", "timestamp"), path)
+    back = forward_to_archive(kept, path, "low-temperature", F.encode(F.col("key"), "UTF-8"), F.col("value"),
+                              "partition", "timestamp", ["timestamp", "partition", "offset"],
+                              carry=["offset", "id", "temperature"])
+    return back.select(F.col("out_partition").alias("partition"), "offset", key_text("out_key").alias("key"),
+                       "id", "temperature", F.col("out_timestamp").alias("timestamp"))
 
 
 def readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,12 +196,15 @@ def max_temperature_windows(spark: SparkSession, data_dir: str, window: str = "1
     return out.select("key", "window_start", "window_end", "max_temperature")
 
 
-def max_temperature(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Per key and minute, the seeded maximum as text, written without window bounds."""
-    windows = max_temperature_windows(spark, data_dir)
-    records = windows.select("key", F.col("max_temperature").cast("string").alias("value"))
+def max_temperature(spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = 3) -> DataFrame:
+    """Per key and minute, the seeded maximum as text, written as (key, value) records without window bounds."""
+    windows = max_temperature_windows(spark, data_dir).withColumn(
+        "out_partition", key_partition("key", partitions, spread=("key", "window_start")))
     path = output or scratch_path(spark, "max_temperature")
-    return write_table(records, path)
+    back = forward_to_archive(windows, path, "max-temperature", F.encode(F.col("key"), "UTF-8"),
+                              F.encode(F.col("max_temperature").cast("string"), "UTF-8"), "out_partition",
+                              "window_start", ["window_start", "key"])
+    return back.select(key_text("out_key").alias("key"), key_text("out_value").alias("value"))
 
 
 def max_temperature_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,11 +254,15 @@ ALERT_COLUMNS = ["partition", "offset", "id", "temperature", "temperature_thresh
 def critical_temperature(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Readings above their device's threshold, joined to the current device table, written out."""
     devices = stored_device_table(spark, data_dir).select("key", "temperature_threshold")
-    rows = reading_rows(spark, data_dir, keep=("partition", "offset", "key")).where(F.col("key").isNotNull())
+    rows = reading_rows(spark, data_dir, keep=("partition", "offset", "key", "timestamp")).where(
+        F.col("key").isNotNull())
     joined = join_table(distinct_records(rows), devices, ["key"])
-    alerts = threshold_alerts(joined).select(*ALERT_COLUMNS)
+    alerts = threshold_alerts(joined).select(*ALERT_COLUMNS, "key", "timestamp")
     path = output or scratch_path(spark, "critical_temperature")
-    return write_table(alerts, path)
+    value = F.to_json(F.struct(*ALERT_COLUMNS[2:]))
+    back = forward_to_archive(alerts, path, "critical-temperature", F.encode(F.col("key"), "UTF-8"), value,
+                              "partition", "timestamp", ["timestamp", "partition", "offset"], carry=ALERT_COLUMNS[1:])
+    return back.select(F.col("out_partition").alias("partition"), *ALERT_COLUMNS[1:])
 
 
 def critical_temperature_asof(spark: SparkSession, data_dir: str) -> DataFrame:
