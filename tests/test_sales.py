@@ -94,7 +94,7 @@ def test_no_grace_drops_late_records(spark, sf001):
     dropped = {}
     got = sales.sales_summary_no_grace(spark, sf001, dropped=dropped).toPandas()
     assert len(got) == len(exp) and got.total_quantity.sum() == exp.sum()
-    assert dropped["observation"].get["late_records"] == len(late)
+    assert dropped["late_records"] == len(late)
 
 
 def test_window_boundaries(spark):
