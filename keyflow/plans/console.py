@@ -6,11 +6,15 @@ any later commas.  Values are meant to be JSON temperature readings.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.json import json_integer, with_json_fields
+from keyflow.session import scratch_path
 from keyflow.sources.archive import read_table
+from keyflow.sources.sinks import write_table
 
 
 def split_first(line: str = "line", sep: str = ",") -> tuple:
@@ -38,9 +42,21 @@ def keyed_lines(lines: DataFrame, line: str = "line", rejected: dict | None = No
     return marked.where(F.col("key").isNotNull())
 
 
-def parse_keyed_lines(spark: SparkSession, data_dir: str, rejected: dict | None = None) -> DataFrame:
-    """Console lines as keyed records, split at the first comma, nothing trimmed."""
-    return keyed_lines(read_table(spark, data_dir, "console_lines"), rejected=rejected)
+def parse_keyed_lines(spark: SparkSession, data_dir: str, rejected: dict | None = None,
+                      output: str | None = None) -> DataFrame:
+    """Console lines as keyed records, split at the first comma, nothing trimmed.
+
+    The records are stored; lines without a separator are counted in the same
+    pass, logged, and put in ``rejected["rejected_lines"]`` when a dict is given.
+    """
+    counts: dict = {}
+    records = keyed_lines(read_table(spark, data_dir, "console_lines"), rejected=counts)
+    stored = write_table(records, output or scratch_path(spark, "console_records"))
+    n = int(counts["observation"].get["rejected_lines"] or 0)
+    logging.getLogger(__name__).info("console lines without a separator: %d", n)
+    if rejected is not None:
+        rejected["rejected_lines"] = n
+    return stored
 
 
 def temperature_readings(records: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ time is the ``created_at`` text, ``yyyy-MM-dd HH:mm:ss`` in UTC.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +80,16 @@ def production_changes_stream(spark: SparkSession, data_dir: str, view: str = "p
                               skipped: dict | None = None) -> DataFrame:
     """Declare the topic as a typed relation queryable from SQL under ``view``.
 
-    When ``skipped`` is a dict it receives a DataFrame of skipped records per reason.
+    Skipped records are counted per reason (one small aggregation), logged,
+    and put in ``skipped["by_reason"]`` as a dict when a dict is given.
     """
     records = archive(spark, data_dir, "production_changes").select("partition", "offset", "key", "value")
     parsed = distinct_records(parse_changes(records))
+    by_reason = {r[REASON]: r["records"] for r in parsed.where(F.col(REASON).isNotNull())
+                 .groupBy(REASON).agg(F.count(F.lit(1)).alias("records")).collect()}
+    logging.getLogger(__name__).info("production changes skipped by reason: %s", by_reason)
     if skipped is not None:
-        skipped["by_reason"] = (parsed.where(F.col(REASON).isNotNull())
-                                .groupBy(REASON).agg(F.count(F.lit(1)).alias("records")))
+        skipped["by_reason"] = by_reason
     return declare_stream(parsed.where(F.col(REASON).isNull()).select(*CHANGE_COLUMNS), view)
 
 
