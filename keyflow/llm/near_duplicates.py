@@ -6,8 +6,7 @@ sizes.  For large sets that would be too many; they are joined by inverted lists
 shingles, which linked sets must share.  The size from which lists are cheaper is chosen from the
 corpus.  Sets that meet are then compared by scanning the inverted lists of their whole sets.
 
-Equal sets are one node throughout, and tasks combine equal entries before the shuffle, so many
-copies of a text cost no more than one.
+Equal sets are one node throughout, so many copies of a text cost no more than one.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ CELL_BITS = 21
 PART = 1 << 12
 LARGEST_SMALL = 20
 BLOCK = 1024
+SHORT_LIST = 64
 LIST_COST = 4  # of one inverted-list entry, in subset entries: it still needs a comparison
 
 SETS = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("part", pa.int64()), ("counts", pa.binary())])
@@ -117,34 +117,57 @@ def boundary(sizes: np.ndarray) -> int:
 
 
 def list_entries(level: np.ndarray, largest_small: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Entries ``key, node``: nodes with a common key may be linked."""
-    schema = pa.schema([("key", pa.int64()), ("node", pa.int64())])
+    """Entries ``key, node, n``: subsets of small sets, with n = 0, and rarest shingles of sets with n elements."""
+    schema = pa.schema([("key", pa.int64()), ("node", pa.int64()), ("n", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = Sets(batch.column("text"), level)
-            long = np.where(5 * sets.sizes >= 4 * (largest_small + 1), np.minimum(prefix(sets.sizes), sets.sizes), 0)
-            at = expand(sets.offsets[:-1], long)
-            key, node = [sets.values[at]], [np.repeat(sets.nodes, long)]
-            for i in np.flatnonzero((sets.sizes > 0) & (sets.sizes <= largest_small)):
-                own, n = mix(sets.values[sets.offsets[i]:sets.offsets[i + 1]] ^ np.uint64(2)), int(sets.sizes[i])
-                for size in subset_sizes(n, largest_small):
-                    gone = np.array(list(combinations(range(n), n - size)), np.int64).reshape(comb(n, size), n - size)
-                    key.append(mix(own.sum(dtype=np.uint64) - own[gone].sum(1, dtype=np.uint64) + np.uint64(size)))
+            new = np.zeros(len(batch), bool)
+            new[np.unique(sets.nodes, return_index=True)[1]] = True  # of equal sets in this slice, one
+            long = np.where(new & (sets.sizes > 0) & (5 * sets.sizes >= 4 * (largest_small + 1)), prefix(sets.sizes), 0)
+            key, node = [sets.values[expand(sets.offsets[:-1], long)]], [np.repeat(sets.nodes, long)]
+            n = [np.repeat(sets.sizes, long)]
+            for i in np.flatnonzero(new & (sets.sizes > 0) & (sets.sizes <= largest_small)):
+                own, size = mix(sets.values[sets.offsets[i]:sets.offsets[i + 1]] ^ np.uint64(2)), int(sets.sizes[i])
+                for shared in subset_sizes(size, largest_small):
+                    gone = np.array(list(combinations(range(size), size - shared)), np.int64).reshape(comb(size, shared), size - shared)
+                    key.append(mix(own.sum(dtype=np.uint64) - own[gone].sum(1, dtype=np.uint64) + np.uint64(shared)))
                     node.append(np.full(len(gone), sets.nodes[i]))
-            key, node = np.concatenate(key), np.concatenate(node)
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
-            new = np.ones(len(key), bool)
-            new[1:] = key[1:] != key[:-1]
-            first = node[np.flatnonzero(new)][np.cumsum(new) - 1] if len(key) else node
-            met = np.unique(np.c_[first, node][first != node], axis=0)  # already together in this slice: one key for each pair
-            pair = mix(met[:, 0] * np.uint64(3) + met[:, 1])
-            yield rows(schema, key=np.concatenate([key[new], pair, pair]), node=np.concatenate([node[new], met[:, 0], met[:, 1]]))
+                    n.append(np.zeros(len(gone), np.int64))
+            yield rows(schema, key=np.concatenate(key), node=np.concatenate(node), n=np.concatenate(n))
 
     return run
 
 
+def may_link(entries: DataFrame) -> DataFrame:
+    """Links ``a, b`` whose groups hold every pair of linked sets, from the lists ``key, node, n``.
+
+    Sets on a subset's list are chained.  Two sets on a short list of a shingle count how many of their
+    rarest shingles they share; linked sets of sizes n and m share at least
+    overlap(n, m) + 1 - max(ceil(4n/5), ceil(4m/5)) of them.  Long lists are not paired up: their sets are chained,
+    and the shingles that a set has on long lists count as shared with every other such set.
+    """
+    within = Window.partitionBy("key")
+    ordered = within.orderBy("node")
+    lists = stored(entries.withColumn("d", F.count("*").over(within)).where("d > 1"), "lists")
+    chained = (lists.where((F.col("n") == 0) | (F.col("d") > SHORT_LIST))
+               .select(F.col("node").alias("a"), F.lag("node").over(ordered).alias("b")).where("a <> b").distinct())
+    heavy = stored(lists.where((F.col("n") > 0) & (F.col("d") > SHORT_LIST)).groupBy("node").agg(F.count("*").alias("h")), "heavy")
+    before = F.collect_list(F.struct("node", "n")).over(ordered.rowsBetween(-SHORT_LIST, -1))
+    pairs = (lists.where((F.col("n") > 0) & (F.col("d") <= SHORT_LIST)).select("node", "n", before.alias("other"))
+             .select(F.col("node").alias("a"), "n", F.explode("other").alias("o"))
+             .select("a", "n", F.col("o.node").alias("b"), F.col("o.n").alias("m"))
+             .where("a <> b and 5 * n >= 4 * m and 5 * m >= 4 * n")
+             .groupBy("a", "b", "n", "m").agg(F.count("*").alias("shared")))
+    least = F.expr("ceil(4 * (n + m) / 9) + 1 - greatest(ceil(4 * n / 5), ceil(4 * m / 5))")
+    one, two = (heavy.select(F.col("node").alias(k), F.col("h").alias(f"h_{k}")) for k in "ab")
+    more = F.least(F.coalesce("h_a", F.lit(0)), F.coalesce("h_b", F.lit(0)))
+    paired = (pairs.join(lookup_side(one, F.lit(16)), "a", "left").join(lookup_side(two, F.lit(16)), "b", "left")
+              .where(F.col("shared") + more >= least).select("a", "b"))
+    return chained.union(paired)
+
+
 def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = Sets(batch.column("text"))
@@ -154,6 +177,7 @@ def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def compare(cell: pd.DataFrame) -> pd.DataFrame:
     """Link the sets of a cell by scanning inverted lists; ``side`` 0 meets side 1, or itself if there is no side 1."""
+    cell = cell.drop_duplicates("node", ignore_index=True)  # rows with the same id
     sets = [np.frombuffer(x, np.uint64) for x in cell["shingles"]]
     sizes = np.array([len(x) for x in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -207,15 +231,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     level = frequency_levels(np.concatenate([sums[k] for k in sorted(sums)]) if sums else np.zeros(1 << CELL_BITS))
     found = found.where("part is null").select("doc_id", "node", "n")
 
-    entries = docs.mapInArrow(list_entries(level, small), "key long, node long")
-    before = F.lag("node").over(Window.partitionBy("key").orderBy("node"))
-    groups = linked_groups(entries.select(F.col("node").alias("a"), before.alias("b")).where("a <> b"))
+    entries = docs.mapInArrow(list_entries(level, small), "key long, node long, n int")
+    groups = linked_groups(may_link(entries))
 
     nodes = found.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n").alias("n"))
     members = stored(nodes.join(groups, "node"), "members")
-    cells = comparison_cells(members)
-    texts = docs.join(lookup_side(members.select("doc_id"), F.lit(8)), "doc_id").dropDuplicates(["doc_id"])
-    sets = texts.mapInArrow(list_sets, "node long, shingles binary")
+    cells = lookup_side(stored(comparison_cells(members), "cells"), F.lit(40))
+    sets = docs.join(lookup_side(members.select("doc_id"), F.lit(8)), "doc_id").select("text").mapInArrow(list_sets, "node long, shingles binary")
     linked = stored(cells.join(sets, "node").groupBy("cell").applyInPandas(compare, "node long, near long, links long"), "linked")
 
     final = linked_groups(linked.select(F.col("node").alias("a"), F.col("near").alias("b")))
