@@ -66,8 +66,10 @@ class Sets:
         values = np.append(span_hashes(words.hashes, at, at + SHINGLE),
                            span_hashes(words.hashes, words.offsets[short], words.offsets[short + 1]))
         doc = np.append(doc, short)
-        rank = level[(values >> np.uint64(64 - CELL_BITS)).astype(np.int64)] if level is not None else np.zeros(len(values), np.uint8)
-        order = np.lexsort((values, rank, doc))
+        if level is None:
+            order = np.lexsort((values, doc))
+        else:
+            order = np.lexsort((values, level[(values >> np.uint64(64 - CELL_BITS)).astype(np.int64)], doc))
         values, doc = values[order], doc[order]
         new = np.ones(len(values), bool)
         new[1:] = (values[1:] != values[:-1]) | (doc[1:] != doc[:-1])
@@ -79,23 +81,25 @@ class Sets:
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set as a node with its size; at the end how often shingle cells and small sizes occur."""
-    counts, small = np.zeros(1 << CELL_BITS, np.uint32), np.zeros(PART, np.uint32)
+    """Each document's set as a node with its size; at the end how often shingle cells and small sizes occur.
+
+    A task reports at most 255 for a cell: the counts only order shingles, and any order gives the same links.
+    """
+    counts, small = np.zeros(1 << CELL_BITS, np.uint32), np.zeros(PART // 4, np.uint32)
     for batch in slices(batches):
         sets = Sets(batch.column("text"))
         np.add.at(counts, (sets.values >> np.uint64(64 - CELL_BITS)).astype(np.int64), np.uint32(1))
-        np.add.at(small, np.minimum(sets.sizes, PART - 1), np.uint32(1))
+        np.add.at(small, np.minimum(sets.sizes, len(small) - 1), np.uint32(1))
         none = pa.nulls(len(batch))
         yield rows(SETS, doc_id=batch.column("doc_id"), node=sets.nodes, n=sets.sizes, part=none.cast(pa.int64()), counts=none.cast(pa.binary()))
-    parts = [p.tobytes() for p in [small, *counts.reshape(-1, PART)]]
+    parts = [p.tobytes() for p in [small, *np.minimum(counts, 255).astype(np.uint8).reshape(-1, PART)]]
     none = pa.nulls(len(parts), pa.int64())
     yield rows(SETS, doc_id=none, node=none, n=none, part=np.arange(-1, len(parts) - 1), counts=parts)
 
 
 def add_up(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-    total = np.zeros(PART, np.uint64)
-    for x in frame["counts"]:
-        total += np.frombuffer(x, np.uint32)
+    kind = np.uint32 if key[0] < 0 else np.uint8
+    total = sum(np.frombuffer(x, kind).astype(np.uint64) for x in frame["counts"])
     return pd.DataFrame({"part": [key[0]], "counts": [total.tobytes()]})
 
 
