@@ -9,6 +9,7 @@ from keyflow.session import scratch_path
 
 BROADCAST_BYTES = 32 << 20
 LANES = 1024
+BATCH_ROWS = 1000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -32,10 +33,17 @@ def lookup_side(df: DataFrame, row_bytes: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Python steps over a scan need the package on the executors."""
+    """Prepare a table for a Python step: the package on the executors, and batches of few rows.
+
+    Texts can be long, and both the executor and its Python worker hold whole batches.  A session's own
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` stays unless it is Spark's default.
+    """
     from keyflow.session import ship_package
 
     ship_package(df.sparkSession)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if df.sparkSession.conf.get(size, "10000") == "10000":
+        df.sparkSession.conf.set(size, str(BATCH_ROWS))
     return df
 
 
