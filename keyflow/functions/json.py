@@ -18,31 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-CORRUPT = "corrupt"
-
-# one object: braces first and last with JSON white space around (the parser
-# accepts a first value and ignores what trails it)
-_ONE_OBJECT = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+END = "_end"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_json_fields(df: DataFrame, text: str | Column, names: Sequence[str], prefix: str = "_j_") -> DataFrame:
     """Add ``<prefix><name>`` VARIANT columns for JSON fields and ``<prefix>is_object``.
 
     ``is_object`` is true when the text is exactly one JSON object (white
-    space around it allowed); fields of other texts are null.
+    space around it allowed); fields of other texts are null.  The parser ignores what follows
+    the first value, so the text is parsed as the first of two array elements, and
+    the second must be there.
     """
     t = F.col(text) if isinstance(text, str) else text
-    schema = ", ".join(f"`{n}` variant" for n in names) + f", `_{CORRUPT}` string"
-    parsed = F.from_json(t, schema, {"columnNameOfCorruptRecord": f"_{CORRUPT}"})
-    base = df.withColumn(f"{prefix}text", t)
-    out = base.select(*base.columns, F.inline(F.array(parsed)))
-    out = out.toDF(*base.columns, *[prefix + n for n in names], f"{prefix}{CORRUPT}")
-    is_object = (F.col(f"{prefix}text").isNotNull() & F.col(f"{prefix}{CORRUPT}").isNull()
-                 & F.col(f"{prefix}text").rlike(_ONE_OBJECT))
-    out = out.withColumn(f"{prefix}is_object", is_object)
-    for n in names:
-        out = out.withColumn(prefix + n, F.when(F.col(f"{prefix}is_object"), F.col(prefix + n)))
-    return out.drop(f"{prefix}text", f"{prefix}{CORRUPT}")
+    schema = f"array<struct<{', '.join(f'`{n}`: variant' for n in names)}, `{END}`: int>>"
+    ended = F.from_json(F.concat(F.lit("["), t, F.lit(f', {{"{END}": 1}}]')), schema, STRICT)
+    whole = t.rlike(r"^[ \t\n\r]*\{") & (F.size("p") == 2) & (F.col("p")[1][END] == 1)
+    base = df.select("*", F.inline(F.array(F.struct(ended.alias("p")))))
+    is_object = F.coalesce(whole, F.lit(False))
+    return base.select(*df.columns, *(F.when(is_object, F.col("p")[0][n]).alias(prefix + n) for n in names),
+                       is_object.alias(f"{prefix}is_object"))
 
 
 def json_integer(field: str | Column, type_name: str = "int") -> Column:

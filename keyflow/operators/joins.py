@@ -1,9 +1,9 @@
 """Enriching events from keyed tables: current-table joins and as-of joins.
 
 Tables here (devices, titles) are small next to the event streams, but their
-size is data, not a promise, so :func:`join_table` broadcasts a table only
-after measuring it and otherwise leaves a shuffle join to adaptive
-execution, whose skew handling splits a hot key's partition.
+size is data, not a promise, so the choice is left to adaptive execution: it
+broadcasts a side whose measured bytes allow it, and splits a hot key's
+partition otherwise.
 """
 
 from __future__ import annotations
@@ -13,19 +13,10 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def join_table(events: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "inner",
-               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join events to a keyed table, broadcasting the table only when it is measured small.
-
-    The count runs on the table side only (usually a stored table, where it
-    is answered from file metadata).
-    """
-    n = table.count()
-    side = F.broadcast(table) if n <= max_broadcast_rows else table
-    return events.join(side, on=list(on) if not isinstance(on, Column) else on, how=how)
+def join_table(events: DataFrame, table: DataFrame, on: Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join events to a keyed table."""
+    return events.join(table, on=list(on) if not isinstance(on, Column) else on, how=how)
 
 
 def validity_intervals(versions: DataFrame, key: str, time_col: str, order: Sequence[str]) -> DataFrame:
@@ -42,8 +33,7 @@ def validity_intervals(versions: DataFrame, key: str, time_col: str, order: Sequ
 
 
 def asof_join(events: DataFrame, versions: DataFrame, key: str, event_time: str, version_time: str,
-              version_order: Sequence[str], bucket_seconds: int = 3600, horizon=None,
-              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              version_order: Sequence[str], bucket_seconds: int = 3600, horizon=None) -> DataFrame:
     """Attach to each event the version of its key current at the event's time.
 
     A version is current from its own time (inclusive, so a version and an
@@ -78,12 +68,5 @@ def asof_join(events: DataFrame, versions: DataFrame, key: str, event_time: str,
     ev = events.withColumn("_bucket", bucket_of(F.col(event_time)))
     in_span = (F.col(event_time) >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col(event_time) < F.col("valid_to")))
-    joined = _measured_join(ev, cut, [key, "_bucket"], in_span, max_broadcast_rows)
+    joined = ev.join(cut, [key, "_bucket"]).where(in_span)
     return joined.select(*events.columns, *vcols)
-
-
-def _measured_join(events: DataFrame, table: DataFrame, keys: Sequence[str], cond: Column,
-                   max_rows: int) -> DataFrame:
-    n = table.count()
-    side = F.broadcast(table) if n <= max_rows else table
-    return events.join(side, on=list(keys), how="inner").where(cond)

@@ -73,11 +73,10 @@ def evolve_forward(spark: SparkSession, data_dir: str, reader_id: int = 21) -> D
 
 
 def contract_audit(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Records per reason a contract rejects them (or ``valid``); rejects are quarantined.
+    """Records per reason a contract rejects them (or ``valid``), stored by reason.
 
-    One pass: rejected records are written to the quarantine with their
-    reason while an observation counts every reason, so valid records are
-    never copied; they stay where they are for the jobs that read them.
+    One pass: the records are written unchanged, one folder per reason, while an observation counts
+    them.  Jobs go on from the ``valid`` folder; the others are the quarantine.
     """
     reg = registry(spark, data_dir)
     records = distinct_records(archive(spark, data_dir, TOPIC).select("partition", "offset", "value"))
@@ -86,7 +85,7 @@ def contract_audit(spark: SparkSession, data_dir: str, quarantine: str | None =
     counts = Observation("contract_audit")
     observed = audited.observe(counts, *[F.sum((F.col(REASON) == r).cast("long")).alias(r) for r in reasons])
     path = quarantine or scratch_path(spark, "temperature_quarantine")
-    observed.where(F.col(REASON) != "valid").write.partitionBy(REASON).parquet(path)
+    observed.write.partitionBy(REASON).parquet(path)
     found = [(r, int(counts.get[r] or 0)) for r in reasons]
     return spark.createDataFrame([(r, n) for r, n in found if n > 0], "reason string, records long")
 
@@ -124,8 +123,11 @@ def high_temperature_rows(spark: SparkSession, data_dir: str, threshold: int = 3
 
 def high_temperature(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Readings of 30 degrees or more, forwarded to an output topic archive with key and value unchanged."""
-    kept = high_temperature_rows(spark, data_dir)
-    path = output or scratch_path(spark, "high_temperature")
+    return forward_high_temperature(high_temperature_rows(spark, data_dir), output or scratch_path(spark, "high_temperature"))
+
+
+def forward_high_temperature(kept: DataFrame, path: str) -> DataFrame:
+    """Write filtered readings as records of their own topic archive."""
     back = forward_to_archive(kept, path, "high-temperature", F.encode(F.col("key"), "UTF-8"), F.col("value"),
                               "partition", "timestamp", ["timestamp", "partition", "offset"],
                               carry=["offset", "temperature"])
@@ -149,7 +151,7 @@ def observe_flow(spark: SparkSession, data_dir: str, output: str | None = None)
     dec = dec.observe(dec_obs, F.count(F.lit(1)).alias("n"))
     kept = dec.where(F.col("temperature") >= 30).observe(out_obs, F.count(F.lit(1)).alias("n"))
     path = output or scratch_path(spark, "observed_high_temperature")
-    kept.select("partition", "offset", "key", "value", "timestamp", "temperature").write.parquet(path)
+    forward_high_temperature(write_table(kept, scratch_path(spark, "observed_rows")), path)
     n_read, n_dec, n_out = (o.get["n"] for o in (read_obs, dec_obs, out_obs))
     return spark.createDataFrame([("read", n_read, n_read), ("decode", n_read, n_dec), ("filter", n_dec, n_out)],
                                  "step string, rows_in long, rows_out long")

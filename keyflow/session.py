@@ -67,26 +67,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, as ``--py-files`` would.
 
-    Done once per Spark context: the package is zipped into the working
-    folder and added with ``addPyFile``, which copies it to every executor.
-    Clusters that install the package on executors need nothing.
+    Done once per Spark context: the driver zips the package and serves it to
+    every executor with ``addPyFile``.
     """
     sc = spark.sparkContext
     if getattr(sc, "_keyflow_shipped", False):
         return
-    import importlib.util
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(work_dir(spark), f"keyflow-{uuid.uuid4().hex[:8]}.zip")
-    if "://" not in target:
-        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-            for root, _, files in os.walk(pkg_dir):
-                for name in files:
-                    if name.endswith(".py"):
-                        full = os.path.join(root, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-        sc.addPyFile(target)
-    elif importlib.util.find_spec("keyflow") is None:
-        raise RuntimeError("install keyflow on the executors")
+    target = os.path.join(tempfile.mkdtemp(prefix="keyflow-"), f"keyflow-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
     sc._keyflow_shipped = True

@@ -95,7 +95,7 @@ def key_text(col: str | Column = "key") -> Column:
 
 def header_count(col: str = "headers") -> Column:
     """Number of headers; 0 when the headers column is null."""
-    return F.coalesce(F.size(F.col(col)), F.lit(0)).cast("int")
+    return F.when(F.col(col).isNull(), 0).otherwise(F.size(F.col(col))).cast("int")
 
 
 def normalize_headers(col: str = "headers") -> Column:

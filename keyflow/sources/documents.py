@@ -47,23 +47,11 @@ def read_documents(spark: SparkSession, path: str, schema: T.StructType) -> Data
     back as timestamps).
     """
     reader = spark.read.schema(schema).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
-    loads = _loads(spark, path)
-    if len(loads) == 1:
-        return reader.json(loads[0])  # a single load holds one document per id
     raw = reader.json(path).withColumn("_load", F.input_file_name())
     latest = raw.groupBy(ID).agg(F.max_by(F.struct(*schema.names), F.col("_load")).alias("_doc"))
     return latest.select(*[F.col(f"_doc.{n}").alias(n) for n in schema.names])
 
 
-def _loads(spark: SparkSession, path: str) -> list[str]:
-    """The load folders of a collection (listed through Hadoop, so any shared file system works)."""
-    jvm = spark.sparkContext._jvm
-    fs_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(str(st.getPath().toString()) for st in fs.listStatus(fs_path)
-                  if st.isDirectory() and st.getPath().getName().startswith("load="))
-
-
 def count_documents(docs: DataFrame, by: str | None = None) -> DataFrame:
     """Number of documents in the collection, optionally per value of ``by``."""
     if by:

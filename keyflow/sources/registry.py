@@ -2,8 +2,8 @@
 
 The registry table has ``schema_id, subject, version, schema_text,
 registered_at``.  It is metadata, a handful of rows per subject, so it is read
-once on the driver, after checking its size, and shipped to tasks inside the
-decoder.
+once on the driver and shipped to tasks inside the decoder.  Of subjects a job
+does not read, only ids and versions are fetched.
 """
 
 from __future__ import annotations
@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from typing import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyflow.functions.avro import FrameDecoder, RecordSchema, parse_schema
 
-MAX_SCHEMAS = 100_000
-
 
 @dataclass(frozen=True)
 class SchemaEntry:
@@ -37,14 +36,11 @@ class SchemaRegistry:
     @classmethod
     def from_table(cls, df: DataFrame, subjects: Iterable[str] | None = None) -> "SchemaRegistry":
         """Load the registry; ``subjects`` limits which schema texts are fetched."""
-        cols = df.select("schema_id", "subject", "version", "schema_text")
-        rows = cols.limit(MAX_SCHEMAS + 1).collect()
-        if len(rows) > MAX_SCHEMAS:
-            raise ValueError(f"registry has more than {MAX_SCHEMAS} schemas; that is not a registry")
-        wanted = set(subjects) if subjects is not None else None
-        return cls(SchemaEntry(int(r.schema_id), r.subject, int(r.version),
-                               r.schema_text if wanted is None or r.subject in wanted else "")
-                   for r in rows)
+        text = F.col("schema_text")
+        if subjects is not None:
+            text = F.when(F.col("subject").isin(*subjects), text).otherwise("")
+        rows = df.select("schema_id", "subject", "version", text.alias("schema_text")).collect()
+        return cls(SchemaEntry(int(r.schema_id), r.subject, int(r.version), r.schema_text) for r in rows)
 
     def ids(self, subject: str) -> list[int]:
         return sorted(i for i, e in self.entries.items() if e.subject == subject)
