@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ WINDOW = 2048
 END_ID = 1
 CELL_PIECES = 2048
 KEPT_WORDS = 1 << 19
+TOGETHER = 1000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                     ("doc_tokens", pa.int64())])
@@ -34,6 +36,7 @@ class WordTokenizer:
     """Token ids of whole texts from a vocabulary that never joins across white space.
 
     Each distinct word is encoded once and kept by its hash; texts are then put together from kept ids.
+    The vocabulary must ignore the case of A-Z.
     """
 
     def __init__(self, path: str):
@@ -46,9 +49,16 @@ class WordTokenizer:
         self.known: dict[int, int] = {}
         self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that are encoded as lines of one text, and how many of them each word has."""
+        found = self.model.encode("\n".join(words), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
+        word = np.searchsorted(starts, [a for a, _ in found.offsets], "right") - 1
+        return np.array(found.ids, np.uint32), np.bincount(word.astype(np.int64), minlength=len(words))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and each text's bounds in them; every text ends with ``END_ID``."""
-        words = Words(texts)
+        words = Words(texts, lower=True)
         distinct, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > KEPT_WORDS:
             self.clear()
@@ -56,14 +66,13 @@ class WordTokenizer:
         new = [i for i, h in enumerate(keys) if h not in self.known]
         if new:
             raw = words.raw.tobytes()
-            found = self.model.encode_batch([raw[words.starts[k]:words.ends[k]].decode() for k in where[new]],
-                                            add_special_tokens=False)
-            ids = [x.ids for x in found]
-            counts = np.array([len(x) for x in ids])
+            found = [self.encode_words([raw[words.starts[k]:words.ends[k]].decode() for k in where[new[i:i + TOGETHER]]])
+                     for i in range(0, len(new), TOGETHER)]
+            counts = np.concatenate([n for _, n in found])
             self.known.update(zip((keys[i] for i in new), range(len(self.counts), len(self.counts) + len(new)), strict=True))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
             self.counts = np.append(self.counts, counts)
-            self.ids = np.append(self.ids, np.array([i for x in ids for i in x], np.uint32))
+            self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
         entry = np.array([self.known[h] for h in keys], np.int64)[inverse] if keys else np.zeros(0, np.int64)
         counts = self.counts[entry]
         sums = np.concatenate([[0], np.cumsum(counts)])
@@ -72,12 +81,18 @@ class WordTokenizer:
             [[0], ends + np.arange(1, len(ends) + 1)])
 
 
+@cache
+def tokenizer_of_process(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(path)
+
+
 def cut(tokenizer_file: str, window: int, with_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Batches of documents to batches of their pieces."""
     schema = PIECES.append(pa.field("ids", pa.binary())) if with_ids else PIECES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = tokenizer_of_process(tokenizer_file)
         for batch in slices(batches):
             ids, bounds = tokenizer.encode(batch.column("text"))
             counts = np.diff(bounds)

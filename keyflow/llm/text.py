@@ -2,7 +2,7 @@
 
 A document's words are never built as Python objects: each gets a 64-bit hash
 computed from the UTF-8 bytes with a handful of vector operations.  Work is cut
-into slices of about half a megabyte of text, so a task's memory does not depend on
+into slices of about a quarter of a megabyte of text, so a task's memory does not depend on
 the number of rows in an Arrow batch; one document is never cut.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
