@@ -8,9 +8,11 @@ that it fills most tightly, found by a segment tree over remaining capacities.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,54 +27,86 @@ WINDOW = 2048
 END_ID = 1
 CELL_PIECES = 2048
 KEPT_WORDS = 1 << 19
-TOGETHER = 1000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
                     ("doc_tokens", pa.int64())])
 PIECES_SQL = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def letters(raw: np.ndarray) -> np.ndarray:
+    """Which bytes of a UTF-8 text belong to a letter of ASCII or Latin-1 (0xC3 leads; times and division signs are none)."""
+    found = ((raw | 32) >= 97) & ((raw | 32) <= 122)
+    lead = np.flatnonzero(raw == 0xC3)
+    lead = lead[(raw[lead + 1] | 32) != 0xB7]
+    found[lead], found[lead + 1] = True, True
+    return found
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a vocabulary that never joins across white space.
+    """Token ids of whole texts from a vocabulary that never joins letters with other characters.
 
-    Each distinct word is encoded once and kept by its hash; texts are then put together from kept ids.
-    The vocabulary must ignore the case of A-Z.
+    Texts are cut where letters meet ASCII digits or punctuation, each distinct part is encoded once and kept by
+    its hash, and texts are then put together from kept ids.  Parts of plain letters go straight to the
+    model; all others through the whole tokenizer, which may split them further.
+    The vocabulary must ignore case.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
-
-        self.model = Tokenizer.from_file(path)
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        shown = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.shown = {c: shown.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.special = re.compile(b"|".join(re.escape(t.content.encode()) for t in added) or b"(?!)")
         self.clear()
 
     def clear(self) -> None:
         self.known: dict[int, int] = {}
         self.starts, self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of words that are encoded as lines of one text, and how many of them each word has."""
-        found = self.model.encode("\n".join(words), add_special_tokens=False)
-        starts = np.cumsum([0, *(len(w) + 1 for w in words)])
-        word = np.searchsorted(starts, [a for a, _ in found.offsets], "right") - 1
-        return np.array(found.ids, np.uint32), np.bincount(word.astype(np.int64), minlength=len(words))
+    def cuts(self, raw: np.ndarray) -> np.ndarray:
+        """Where a part starts.  An apostrophe stays with the letters behind it; a special token is one part."""
+        letter = letters(raw)
+        other = (raw < 128) & ~letter
+        new = np.zeros(len(raw) + 1, bool)
+        new[1:-1] = (letter[:-1] & other[1:]) | (other[:-1] & letter[1:] & (raw[:-1] != ord("'")))
+        for found in self.special.finditer(raw):
+            new[found.start():found.end()] = False
+            new[[found.start(), found.end()]] = True
+        return new[:-1]
+
+    def encode_plain(self, parts: list[bytes]) -> list[list[int]]:
+        """Ids of parts that consist of letters only."""
+        text = b"\n".join(parts).decode().lower().translate(self.shown)
+        return [[t.id for t in self.model.tokenize(part)] for part in text.split("\n")] if parts else []
+
+    def encode_any(self, parts: list[bytes]) -> list[list[int]]:
+        found = self.tokenizer.encode_batch([part.decode() for part in parts], add_special_tokens=False)
+        return [e.ids for e in found]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and each text's bounds in them; every text ends with ``END_ID``."""
-        words = Words(texts, lower=True)
+        words = Words(texts, lower=True, cuts=self.cuts)
         distinct, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > KEPT_WORDS:
             self.clear()
         keys = distinct.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
-        if new:
-            raw = words.raw.tobytes()
-            found = [self.encode_words([raw[words.starts[k]:words.ends[k]].decode() for k in where[new[i:i + TOGETHER]]])
-                     for i in range(0, len(new), TOGETHER)]
-            counts = np.concatenate([n for _, n in found])
-            self.known.update(zip((keys[i] for i in new), range(len(self.counts), len(self.counts) + len(new)), strict=True))
+        new = np.array([i for i, h in enumerate(keys) if h not in self.known], np.int64)
+        if len(new):
+            raw, start, end = words.raw.tobytes(), words.starts[where[new]], words.ends[where[new]]
+            upto = np.concatenate([[0], np.cumsum(letters(words.raw))])
+            plain = upto[end] - upto[start] == end - start
+            parts = [[raw[a:b] for a, b in zip(start[of].tolist(), end[of].tolist(), strict=True)] for of in (plain, ~plain)]
+            found = self.encode_plain(parts[0]) + self.encode_any(parts[1])
+            counts = np.array([len(ids) for ids in found])
+            added = distinct[np.append(new[plain], new[~plain])].tolist()
+            self.known.update(zip(added, range(len(self.counts), len(self.counts) + len(new)), strict=True))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
             self.counts = np.append(self.counts, counts)
-            self.ids = np.concatenate([self.ids, *(ids for ids, _ in found)])
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
         entry = np.array([self.known[h] for h in keys], np.int64)[inverse] if keys else np.zeros(0, np.int64)
         counts = self.counts[entry]
         sums = np.concatenate([[0], np.cumsum(counts)])

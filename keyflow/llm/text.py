@@ -8,7 +8,7 @@ the number of rows in an Arrow batch; one document is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,14 +58,21 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 class Words:
-    """Hashes of the words of a slice of documents; document i has words ``offsets[i]:offsets[i+1]``."""
+    """Hashes of the words of a slice of documents; document i has words ``offsets[i]:offsets[i+1]``.
 
-    def __init__(self, texts: pa.Array, spaces: np.ndarray = SPACES, lower: bool = False):
+    ``cuts`` marks, for all bytes of the slice, where a new word starts inside of a word.
+    """
+
+    def __init__(self, texts: pa.Array, spaces: np.ndarray = SPACES, lower: bool = False,
+                 cuts: Callable[[np.ndarray], np.ndarray] | None = None):
         raw, bounds = text_bytes(texts)
         inside = ~spaces[raw]
         starts, ends = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
+        if cuts:
+            at = np.flatnonzero(cuts(raw)[1:] & inside[1:] & inside[:-1]) + 1
+            starts[at], ends[at - 1] = True, True
         filled = bounds[:-1][bounds[1:] > bounds[:-1]]
         starts[filled] = inside[filled]
         last = bounds[1:][bounds[1:] > bounds[:-1]] - 1
