@@ -144,10 +144,11 @@ def test_words_encode_as_in_the_whole_text():
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(packing.vocabulary())
-    odd = ["It's 12 o'clock, said  NAÏVE Zoë…", "é ́x\r\n日本語 text", "don't <|endoftext|> stop", "a\x0bb\x0cc\x1dd", "🙂🙂 ok"]
-    ids, bounds = packing.WordTokenizer(packing.vocabulary()).encode(pa.array(odd))
+    odd = ["It's 12 o'clock, said  NAÏVE Zoë…", "é ́x\r\n日本語 text", "don't <|endoftext|> stop", "a\x0bb\x0cc\x1dd", "🙂🙂 ok",
+           "!'street rock'n'roll,ÉTÉ:3a×b", "'<|endoftext|>s <|ENDOFTEXT|>", "e\u0301, =\u0338x", None]
+    ids, bounds = packing.WordTokenizer(packing.vocabulary()).encode(pa.array([text or "" for text in odd]))
     for k, text in enumerate(odd):
-        assert ids[bounds[k]:bounds[k + 1] - 1].tolist() == model.encode(text, add_special_tokens=False).ids
+        assert ids[bounds[k]:bounds[k + 1] - 1].tolist() == model.encode(text or "", add_special_tokens=False).ids
 
 
 def test_best_fit_takes_the_tightest_window():
