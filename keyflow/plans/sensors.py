@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.functions.rules import rule_alerts, sensor_rules
-from keyflow.operators.aggregates import tumbling
+from keyflow.functions.rules import HIGH_TEMPERATURE, LOW_HUMIDITY, rule_alerts, sensor_rules
+from keyflow.operators.aggregates import running_totals, time_slice, tumbling
 from keyflow.operators.decode import DECODED, QUARANTINED, decode_frames, flatten, record_status
 from keyflow.operators.tables import latest_by_key
 from keyflow.plans.common import SUBJECTS, archive, decoded, registry
@@ -128,6 +128,38 @@ def sensor_alerts_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("sensor_id", "alert_type", "window_start", "alerts")
 
 
+def sensor_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of hot or dry readings per sensor, in order of reading time, with duration and peak.
+
+    A run is known by the number of readings before it that did not match its rule.  That count is carried
+    from slice to slice, so a busy sensor is spread over tasks.
+    """
+    order = ["timestamp", "partition", "offset"]
+    rules = [(name, F.coalesce(match, F.lit(False))) for name, match, _ in sensor_rules()]
+    counted = running_totals(readings(spark, data_dir, dedupe=False), ["sensor_id"], order,
+                             {f"breaks_{name}": ("sum", F.when(match, 0).otherwise(1)) for name, match in rules},
+                             time_slice("timestamp", 3_600_000), dedupe_on=["partition", "offset"])
+    measured = {HIGH_TEMPERATURE[0]: F.col("temperature"), LOW_HUMIDITY[0]: -F.col("humidity")}
+    found = counted.select("sensor_id", *order, F.explode(F.array(*[
+        F.when(match, F.struct(F.lit(name).alias("alert_type"), F.col(f"breaks_{name}").alias("run"), measured[name].alias("peak")))
+        for name, match in rules])).alias("hit")).where("hit is not null")
+    runs = found.groupBy("sensor_id", "hit.alert_type", "hit.run").agg(
+        F.min(F.struct(*order)).alias("first"), F.max("timestamp").alias("ended_at"), F.count("*").alias("readings"),
+        F.max("hit.peak").alias("peak"))
+    peak = F.when(F.col("alert_type") == LOW_HUMIDITY[0], -F.col("peak")).otherwise(F.col("peak"))
+    return runs.select("first.partition", "first.offset", "alert_type", "sensor_id", F.col("first.timestamp").alias("started_at"),
+                       "ended_at", "readings", peak.cast("float").alias("peak"))
+
+
+def sensor_daily_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor and UTC day, with lowest, mean and highest values; NaN is left out."""
+    rows = readings(spark, data_dir, READING_FIELDS)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86_400).cast("int"))
+    values = {c: F.when(~F.isnan(c), F.col(c)) for c in READING_FIELDS[2:]}
+    return rows.groupBy("sensor_id", day.alias("day")).agg(F.count("*").alias("readings"), *[
+        f(v).alias(f"{c}_{name}") for c, v in values.items() for name, f in (("min", F.min), ("mean", F.avg), ("max", F.max))])
+
+
 def sensor_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest reading of every sensor in arrival order (record timestamp, partition, offset)."""
     reg = registry(spark, data_dir)

@@ -106,7 +106,7 @@ def test_asof_join_matches_brute_force(spark, versions, events, bucket):
     vdf = spark.createDataFrame(vdata, "key string, vt timestamp, vp int, vo long, present boolean, th int")
     edf = spark.createDataFrame(edata, "key string, et timestamp, eid long")
     got = {r.eid: (r.present, r.th) for r in asof_join(edf, vdf, "key", "et", "vt", ["vt", "vp", "vo"],
-                                                       bucket_seconds=bucket).collect()}
+                                                       slice_ms=1000 * bucket).collect()}
     want = {}
     for k, et, eid in edata:
         current = None
