@@ -2,10 +2,13 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 
+from kneser_ney import KneserNey
+
 from keyflow.llm import language, licenses, mixing, near_duplicates, packing, quality, repeats, sharding
 
 WORDS = [a + b for a in ("ba", "do", "ki", "lu", "me", "no", "ra", "su", "ti", "ve") for b in ("", "n", "r", "st", "lo", "mi", "ka", "é")]
@@ -205,11 +208,72 @@ def test_probabilities_of_a_context_sum_to_one():
     from keyflow.llm.text import text_bytes
 
     grams, counts = np.unique(quality.codes(*text_bytes(text), 3)[0], return_counts=True)
-    model = quality.KneserNey(grams, counts, 3)
+    model = KneserNey(grams, counts, 3)
     context = np.uint64(int.from_bytes(b"th", "big") << 8)
     assert np.exp(model.log_probability(context + np.arange(256, dtype=np.uint64)).astype(float)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_probabilities_match_a_model_in_memory(docs, texts):
+    import numpy as np
+
+    from keyflow.llm.text import text_bytes
+
+    code, _ = quality.codes(*text_bytes(pa.array([text or "" for text in texts.values()])), quality.ORDER)
+    grams, counts = np.unique(code, return_counts=True)
+    got = quality.probabilities(docs).toArrow().sort_by("gram")
+    assert (got["gram"].to_pylist(), got["n"].to_pylist()) == (grams.tolist(), counts.tolist())
+    assert np.log(got["p"].to_numpy()) == pytest.approx(KneserNey(grams, counts, quality.ORDER).log_probability(grams), abs=1e-4)
+
+    def levels(top: dict[int, int]) -> list[dict[int, int]]:
+        found = [top]
+        for k in range(quality.ORDER - 1, 0, -1):
+            found.append(Counter(g & ((1 << 8 * k) - 1) for g in found[-1]))
+        return found[::-1]
+
+    top = dict(zip(grams.tolist(), counts.tolist(), strict=True))
+    off = [[0, *quality.discounts([sum(n == i for n in level.values()) for i in (1, 2, 3, 4)])] for level in levels(top)]
+    for k in range(0, len(grams), len(grams) // 12):
+        left = Counter(top)
+        left[int(grams[k])] -= 1
+        p = 1 / 256
+        for size, (level, taken) in enumerate(zip(levels(+left), off, strict=True), 1):
+            gram = int(grams[k]) & ((1 << 8 * size) - 1)
+            beside = [n for g, n in level.items() if g >> 8 == gram >> 8]
+            n = level.get(gram, 0)
+            if beside:
+                p = (n - taken[min(n, 3)] + sum(taken[min(b, 3)] for b in beside) * p) / sum(beside)
+        assert got["apart"][k].as_py() == pytest.approx(p)
+
+
+def test_joined_costs_equal_held_ones(docs, monkeypatch):
+    def found() -> list[tuple]:
+        return sorted(map(tuple, quality.measured(docs).select("doc_id", "log_perplexity", "letter_cost").collect()))
+
+    held = found()
+    for frequent in (500, 0):
+        monkeypatch.setattr(quality, "FREQUENT", frequent)
+        assert found() == held
+
+
+def test_perplexity_rejects_known_words_in_senseless_order(spark):
+    rng = random.Random(11)
+    follow = {w: rng.sample(WORDS, 6) for w in WORDS}
+
+    def sentence(n: int) -> list[str]:
+        found = [rng.choice(WORDS)]
+        while len(found) < n:
+            found.append(rng.choice(follow[found[-1]]))
+        return found
+
+    rows = [(i, " ".join(sentence(200)), "en") for i in range(300)]
+    for i in range(300, 310):  # made up: the same words, shuffled
+        words = sentence(200)
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), "en"))
+    got = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted(r["doc_id"] for r in got if not r["kept"]) == list(range(300, 310))
+
+
 def test_licenses(spark):
     rows = [(1, "Released under the MIT License."), (2, "released under teh mit licence"), (3, "CC-BY cc by, permit license"), (4, None),
             (5, "The GNU General\nPublic License; apache  license")]
