@@ -34,8 +34,10 @@ LETTERS = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED = 20  # per cent of the words
-#: Bands reach this many times the distance from the median to the upper quartile.
-BAND = 7.0
+#: Bands reach this many times the distance from the median to the upper quartile: four standard deviations if costs are normal.
+BAND = 6.0
+#: Texts of a language and length (a power of two) that make a band of their own; fewer take their language's band.
+LEAST_CLASS = 100
 #: Bytes at which the length of a text and the spread of its language add equally to the width of a language's band.
 SHORT_TEXT = 3000
 
@@ -249,23 +251,24 @@ def quality_rules(docs: DataFrame) -> DataFrame:
 
     A document fails the base rules with fewer than 10 words or with more than a fifth of its words in
     repeated 5-word windows.  Others are rejected if their perplexity, as a letter's share, lies above the band of their
-    language; bands are wider for short texts.  Symbols and bars between words are easy to foresee, so they lower a byte's
+    language and length.  Symbols and bars between words are easy to foresee, so they lower a byte's
     mean, but they add to what each letter costs.  There is no lower limit: texts far below the others are those that the
     corpus repeats, and rejecting them would lose every copy.  A null language is a language of its own; a null text is empty and fails.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    found = measured(docs).withColumn("base_failed", failed)
+    found = measured(docs).withColumn("base_failed", failed).withColumn("length", F.floor(F.log2(F.greatest("n_bytes", F.lit(1)))).cast("int"))
 
     def bands(keys: list[str], name: str) -> DataFrame:
         q = F.percentile_approx("letter_cost", [0.5, 0.75], 10000)
         return (found.where("not base_failed").groupBy(*(F.col(k).alias(f"_{name}_{k}") for k in keys)).agg(q.alias("q"), F.count("*").alias("n"))
+                .where((F.col("n") >= LEAST_CLASS) | F.lit(len(keys) == 1))
                 .withColumn(name, F.struct(F.col("q")[0].alias("middle"), F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01)).alias("above"))).drop("q", "n"))
 
-    for keys, name in ((["lang"], "all"),):
+    for keys, name in ((["lang"], "all"), (["lang", "length"], "alike")):
         same = [F.col(k).eqNullSafe(F.col(f"_{name}_{k}")) for k in keys]
         found = found.join(F.broadcast(bands(keys, name)), reduce(and_, same), "left")
     width = F.sqrt(1 + SHORT_TEXT / F.greatest("n_bytes", F.lit(1)))
-    limit = F.col("all.middle") + BAND * F.col("all.above") * width
+    limit = F.coalesce(F.col("alike.middle") + BAND * F.col("alike.above"), F.col("all.middle") + BAND * F.col("all.above") * width)
     return (found.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("letter_cost") <= limit, F.lit(True)))
             .select(*RULES, "text_hash", "base_failed", "kept"))
 

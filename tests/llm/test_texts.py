@@ -274,6 +274,16 @@ def test_perplexity_rejects_known_words_in_senseless_order(spark):
     assert sorted(r["doc_id"] for r in got if not r["kept"]) == list(range(300, 310))
 
 
+def test_perplexity_rejects_short_texts_with_symbols_between_words(spark):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, rng.randrange(40, 60)), "en") for i in range(400)]
+    for i in range(400, 420):  # made up: littered with symbols, or the remains of a table
+        marks = ("&&&", "***", "%%%", "$$$") if i % 2 else (" |",)
+        rows.append((i, " ".join(w + rng.choice(marks) for w in prose(rng, rng.randrange(40, 60)).split()), "en"))
+    got = quality.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert sorted(r["doc_id"] for r in got if not r["kept"]) == list(range(400, 420))
+
+
 def test_licenses(spark):
     rows = [(1, "Released under the MIT License."), (2, "released under teh mit licence"), (3, "CC-BY cc by, permit license"), (4, None),
             (5, "The GNU General\nPublic License; apache  license")]
