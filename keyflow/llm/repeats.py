@@ -49,16 +49,12 @@ class Symbols:
         return left, right
 
     def join_runs(self) -> None:
-        """A word that follows itself up to ``LONGEST`` times becomes one symbol."""
+        """A word that follows itself becomes one symbol with its repeats; only windows that see the whole run determine it."""
         left, right = self.neighbours()
         new = np.ones(len(self.name), bool)
         new[1:] = (self.name[1:] != self.name[:-1]) | (self.doc[1:] != self.doc[:-1])
-        first = np.flatnonzero(new)
-        count = np.diff(np.append(first, len(new)))
-        apart = np.repeat(count > LONGEST, count)  # too long for one symbol: its words stay
-        keep = new | apart
-        count = np.where(apart, 1, np.repeat(count, count))[keep]
-        at = np.flatnonzero(keep)
+        at = np.flatnonzero(new)
+        count = np.diff(np.append(at, len(new)))
         name = self.name[at]
         self.name = np.where(count > 1, mix(name * FIRST + count.astype(np.uint64)), name)
         self.doc, self.start, self.end = self.doc[at], self.start[at], self.start[at] + count

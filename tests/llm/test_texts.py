@@ -95,6 +95,14 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs, nothing, texts):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_passages_behind_runs_of_different_length_repeat(spark):
+    rng = random.Random(13)
+    passages = [prose(rng, 60) for _ in range(40)]
+    rows = [(i + 100 * later, f"{'= ' * (15 if later else 25)}{text}") for later in (0, 1) for i, text in enumerate(passages)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {i: 75 * (i >= 100) for i, _ in rows}
+
+
 def test_mix_meets_its_targets(docs, nothing, texts):
     pieces = mixing.mixed_documents(docs)
     taken = dict.fromkeys(texts, 0)
