@@ -102,7 +102,7 @@ class Keys:
 
 
 KEYS = pa.schema([("key", pa.int64()), ("doc_id", pa.int64())])
-PLACES = pa.schema([("one", pa.int64()), ("two", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int64())])
+PLACES = pa.schema([("one", pa.int64()), ("two", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("at", pa.list_(pa.int64()))])
 
 
 def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +115,7 @@ def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows all of whose keys are shared, by two independent 64-bit hashes."""
+    """Windows all of whose keys are shared, by two independent 64-bit hashes; ``at`` lists where a document has the window."""
     for batch in slices(batches):
         words = Words(batch.column("text"))
         keys = Keys(words)
@@ -130,45 +130,48 @@ def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free = (keys.windows_with(~own)[keys.at] == 0) & (keys.windows_with(own)[keys.at] > 0)
         at = np.append(keys.at[free], keys.bare[is_shared(keys.bare_name, keys.bare_doc)])
         doc = np.searchsorted(words.offsets, at, "right") - 1
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        yield rows(PLACES, one=span_hashes(words.hashes, at, at + WINDOW), two=span_hashes(mix(words.hashes ^ ODD), at, at + WINDOW),
-                   doc_id=ids[doc], at=at - words.offsets[doc])
+        one, two = span_hashes(words.hashes, at, at + WINDOW), span_hashes(mix(words.hashes ^ ODD), at, at + WINDOW)
+        order = np.lexsort((two, one, doc))
+        at, doc, one, two = at[order], doc[order], one[order], two[order]
+        first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (one[1:] != one[:-1]) | (two[1:] != two[:-1]))[:len(at)])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), pa.array(at - words.offsets[doc], pa.int64()))
+        doc_id, text_hash = (batch.column(name).to_numpy(zero_copy_only=False)[doc[first]] for name in ("doc_id", "text_hash"))
+        yield rows(PLACES, one=one[first], two=two[first], doc_id=doc_id, text_hash=text_hash, at=lists)
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id`` of each document whose whole text also is that of a document with a smaller id."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("h"), F.crc32(F.col("text").cast("binary")).alias("c"), F.length("text").alias("n"))
+    """``doc_id, text_hash`` of each document whose whole text also is that of a document with a smaller id."""
+    texts = docs.select("doc_id", F.col("text_hash").alias("h"), F.crc32(F.col("text").cast("binary")).alias("c"), F.length("text").alias("n"))
     firsts = texts.groupBy("h", "c", "n").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     firsts = stored(firsts, "copied")
-    return texts.join(lookup_side(firsts, F.lit(32)), ["h", "c", "n"]).where("doc_id > first").select("doc_id").distinct()
+    return texts.join(lookup_side(firsts, F.lit(32)), ["h", "c", "n"]).where("doc_id > first").select("doc_id", F.col("h").alias("text_hash")).distinct()
 
 
 def repeated_places(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where windows of ``WINDOW`` words of ``docs(doc_id, text)`` repeat from a document with a smaller id.
+    """Where windows of ``WINDOW`` words of ``docs(doc_id, text, text_hash)`` repeat from a document with a smaller id.
 
-    Returns ``doc_id`` of later copies of whole texts, and ``doc_id, at`` (array of first words of repeated
-    windows) for the others.  Repeats inside one document do not count.  Null texts have no words.
-    Rows with the same id count as one document.
+    Returns ``doc_id, text_hash`` of later copies of whole texts, and these with ``at`` (array of first words of repeated
+    windows) for the others.  Repeats inside one document, or between rows with the same id, do not count.  Null texts have no words.
     """
-    docs = spread(docs.select("doc_id", "text"))
+    docs = spread(docs)
     copies = stored(later_copies(docs), "copies")
-    firsts = docs.join(lookup_side(copies, F.lit(8)), "doc_id", "left_anti")
+    firsts = docs.join(lookup_side(copies, F.lit(16)), ["doc_id", "text_hash"], "left_anti")
     keys = stored(firsts.mapInArrow(list_keys, "key long, doc_id long"), "keys")
     shared = stored(keys.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key"), "shared")
     by_doc = stored(keys.join(lookup_side(shared, F.lit(8)), "key").groupBy("doc_id").agg(F.collect_set("key").alias("shared")), "shared")
-    windows = stored(firsts.join(lookup_side(by_doc, 8 * F.size("shared")), "doc_id").select("doc_id", "text", "shared")
-                     .mapInArrow(list_windows, "one long, two long, doc_id long, at long"), "windows")
+    windows = stored(firsts.join(lookup_side(by_doc, 8 * F.size("shared")), "doc_id").select("doc_id", "text_hash", "text", "shared")
+                     .mapInArrow(list_windows, "one long, two long, doc_id long, text_hash long, at array<long>"), "windows")
     first = (windows.groupBy("one", "two").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
              .where("first < last").drop("last"))
     again = windows.join(first, ["one", "two"]).where("doc_id > first")
-    return copies, again.groupBy("doc_id").agg(F.collect_set("at").alias("at"))
+    return copies, again.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.flatten(F.collect_list("at"))).alias("at"))
 
 
 def cut_repeats(batches: Iterator[pa.RecordBatch], digest: bool) -> Iterator[pa.RecordBatch]:
     """Texts without the words that repeated windows cover; a text that loses nothing stays as it is."""
-    for batch in slices(batches):
+    for batch in slices(batches, "_text"):
         counts, removed, kept = [], [], []
-        columns = (batch.column("text"), batch.column("copy").to_pylist(), batch.column("at").to_pylist())
+        columns = (batch.column("_text"), batch.column("_copy").to_pylist(), batch.column("_at").to_pylist())
         for text, copy, at in zip(*columns, strict=True):
             text = text.as_buffer().to_pybytes()
             words = text.split()
@@ -187,7 +190,7 @@ def cut_repeats(batches: Iterator[pa.RecordBatch], digest: bool) -> Iterator[pa.
                 kept.append(hashlib.sha256(b" ".join(left)).hexdigest())
             else:
                 kept.append((b" ".join(left) if n else text).decode())
-        names = [n for n in batch.schema.names if n not in ("text", "copy", "at")]
+        names = [n for n in batch.schema.names if n not in ("_text", "_copy", "_at")]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(n) for n in names), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
             names=[*names, "n_words", "n_removed", "text"])
@@ -196,16 +199,22 @@ def cut_repeats(batches: Iterator[pa.RecordBatch], digest: bool) -> Iterator[pa.
 def without_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``n_words`` and ``n_removed``.
 
-    Other columns stay.  What is left of a shortened text is joined by single spaces.  With ``digest``, ``text``
-    is the SHA-256 of the kept words joined by single spaces.
+    Other columns stay, but for those with the names of the new ones.  What is left of a shortened text is joined by single spaces.
+    With ``digest``, ``text`` is the SHA-256 of the kept words joined by single spaces.  A null id is
+    smaller than all others.  Rows that share an id are judged each by its own text.
     """
-    copies, places = repeated_places(docs)
-    places = stored(places, "repeats")
-    marked = (docs.join(lookup_side(places, 4 * F.size("at")), "doc_id", "left")
-              .join(lookup_side(copies.withColumn("copy", F.lit(True)), F.lit(8)), "doc_id", "left"))
+    known = F.coalesce("doc_id", F.lit(-(1 << 63)))
     others = [f for f in docs.schema if f.name not in ("text", "n_words", "n_removed")]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "n_words long, n_removed long, text string"])
-    return marked.select(*(f.name for f in others), "text", "copy", "at").mapInArrow(lambda b: cut_repeats(b, digest), schema)
+    copies, places = repeated_places(docs.select(known.alias("doc_id"), "text", F.xxhash64("text").alias("text_hash")))
+    row = ["_id", "_hash"]
+    places = stored(places, "repeats").toDF(*row, "_at")
+    marked = (docs.select(known.alias("_id"), F.xxhash64("text").alias("_hash"), F.col("text").alias("_text"),
+                          *(F.col(f"`{f.name}`").alias(f"_{k}") for k, f in enumerate(others)))
+              .join(lookup_side(places, 4 * F.size("_at")), row, "left")
+              .join(lookup_side(copies.toDF(*row).withColumn("_copy", F.lit(True)), F.lit(16)), row, "left"))
+    schema = ", ".join([*(f"_{k} {f.dataType.simpleString()}" for k, f in enumerate(others)), "n_words long, n_removed long, text string"])
+    cut = marked.drop(*row).select(*(f"_{k}" for k in range(len(others))), "_text", "_copy", "_at").mapInArrow(lambda b: cut_repeats(b, digest), schema)
+    return cut.toDF(*(f.name for f in others), "n_words", "n_removed", "text")
 
 
 def passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,15 @@ def test_repeated_passages_match_a_scan_of_all_windows(docs, nothing, texts):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    rng = random.Random(17)
+    first, clean, other = (prose(rng, n) for n in (120, 120, 60))
+    rows = [(1, first, "x", 0), (5, first, "x", 0), (5, clean, "x", 0), (5, "short", "x", 0), (5, clean, "x", 0), (None, other, None, None), (7, "a " + other, "x", 0)]
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string, at string, copy long")).collect()
+    assert sorted((str(r["doc_id"]), r["n_words"], r["n_removed"], r["at"]) for r in got) == sorted(
+        [("1", 120, 0, "x"), ("5", 120, 120, "x"), ("5", 120, 0, "x"), ("5", 120, 0, "x"), ("5", 1, 0, "x"), ("None", 60, 0, None), ("7", 61, 60, "x")])
+
+
 def test_passages_behind_runs_of_different_length_repeat(spark):
     rng = random.Random(13)
     passages = [prose(rng, 60) for _ in range(40)]
