@@ -20,15 +20,29 @@ from keyflow.llm.tables import lookup_side, stored, table
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules reject go."""
-    rejected = stored(quality_rules(docs).where("not kept").select("doc_id", "text_hash").distinct(), "rejected")
-    return (docs.withColumn("text_hash", F.xxhash64("text"))
-            .join(lookup_side(rejected, F.lit(16)), ["doc_id", "text_hash"], "left_anti").select(*docs.columns))
+    row = F.xxhash64("doc_id", "text_hash").alias("_row")
+    rejected = stored(quality_rules(docs).where("not kept").select(row).distinct(), "rejected")
+    return (docs.select("*", F.xxhash64("text").alias("text_hash")).select(*docs.columns, row)
+            .join(lookup_side(rejected, F.lit(8)), "_row", "left_anti").drop("_row"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id stays."""
-    extra = stored(near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct(), "extra")
-    return docs.join(lookup_side(extra, F.lit(8)), "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates, the document with the smallest id stays.
+
+    Rows are told apart by id and text, so a row does not go because another one has its id; of equal rows, one stays.
+    """
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text")).where("n_links > 0")
+    groups = stored(groups.select(F.col("doc_id").alias("_row"), "component_id"), "groups")
+    members = groups.join(docs.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("component_id", "first._row", F.lit(True).alias("stays"))
+    extra = stored(groups.distinct().join(first, ["component_id", "_row"], "left").where("stays is null").select("_row"), "extra")
+    kept = docs.join(lookup_side(extra, F.lit(8)), "_row", "left_anti")
+    again = stored(groups.groupBy("_row").count().where("count > 1").join(extra, "_row", "left_anti").select("_row"), "again")
+    if again.limit(1).count():
+        again = lookup_side(again, F.lit(8))
+        kept = kept.join(again, "_row", "left_anti").unionByName(kept.join(again, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.drop("_row")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
