@@ -36,8 +36,11 @@ def branches(messages: DataFrame, keep: int | None = None) -> DataFrame:
     have no root and so no path.
     """
     messages = messages.groupBy("id").agg(F.min(F.struct("parent", "score")).alias("m")).select("id", "m.*")
+    # only messages that still have a parent are joined: all others would meet in one task
     ids = messages.select(F.col("id").alias("parent"), F.lit(True).alias("_there"))
-    step = messages.join(ids, "parent", "left").select(
+    answers = messages.where("parent is not null").join(ids, "parent", "left").unionByName(
+        messages.where("parent is null").withColumn("_there", F.lit(False)))
+    step = answers.select(
         "id", F.when(F.col("_there"), F.col("parent")).alias("up"), F.col("id").alias("root"),
         F.coalesce("score", F.lit(0.0)).cast("double").alias("total"), F.lit(1).cast("long").alias("n"))
     steps, waiting = [], None
@@ -51,10 +54,11 @@ def branches(messages: DataFrame, keep: int | None = None) -> DataFrame:
         far = step.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("root").alias("_root"),
                           F.col("total").alias("_total"), F.col("n").alias("_n"))
         more = F.col("_n").isNotNull()
-        step = step.join(far, "up", "left").select(
+        further = step.where("up is not null").join(far, "up", "left").select(
             "id", F.col("_up").alias("up"), F.when(more, F.col("_root")).otherwise(F.col("root")).alias("root"),
             (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
             (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"))
+        step = further.unionByName(step.where("up is null"))
     inner = messages.select(F.col("parent").alias("id")).where("id is not null").distinct()
     leaves = (steps[-1].where("up is null").join(inner, "id", "left_anti")
               .select(F.col("id").alias("leaf"), "root", (F.col("total") / F.col("n")).alias("path_score"), "n"))
