@@ -33,6 +33,8 @@ NOTICES = {
     "creative commons attribution": "cc-by",
 }
 CHARS_PER_ERROR = 10
+#: Names and numbers so short that one edit makes another word of them; a place must hold those of its notice unchanged.
+NAMES = {b"mit", b"gnu", b"cc", b"by", b"nc", b"0", b"2", b"3", b"4"}
 
 _table = bytearray(range(256))
 for _c in range(128):
@@ -65,6 +67,7 @@ def places(text: bytes, notice: bytes, errors: int, parts: list[tuple[int, bytes
     """Start of each place of a notice, with its end and number of edits."""
     found: dict[int, tuple[int, int]] = {}
     tried: set[int] = set()
+    names = NAMES.intersection(notice.split(b" "))
     for offset, part in parts:
         at = text.find(part)
         while at >= 0:
@@ -75,15 +78,17 @@ def places(text: bytes, notice: bytes, errors: int, parts: list[tuple[int, bytes
                     found[start] = (start + len(notice), 0)
                 elif errors:
                     m = pattern.search(text, max(0, start - 2 * errors), start + len(notice) + 2 * errors)
-                    if m:
+                    if m and names <= set(m.group().split(b" ")):
                         edits = sum(m.fuzzy_counts)
                         if edits < found.get(m.start(), (0, errors + 1))[1]:
                             found[m.start()] = (m.end(), edits)
             at = text.find(part, at + 1)
     kept: dict[int, tuple[int, int]] = {}  # of places that overlap, the one with fewer edits
+    covered = bytearray(len(text) if found else 0)
     for start, (end, edits) in sorted(found.items(), key=lambda x: (x[1][1], x[0])):
-        if edits == 0 or all(end <= s or start >= e for s, (e, _) in kept.items()):
+        if edits == 0 or covered.find(1, start, end) < 0:
             kept[start] = (end, edits)
+            covered[start:end] = b"\1" * (end - start)
     return kept
 
 
