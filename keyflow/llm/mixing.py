@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import running_start, spread, table
+from keyflow.llm.tables import running_start, spread, stored, table
 from keyflow.llm.text import mix
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,6 +25,8 @@ WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK_WORDS = 256
 SHARDS = 64
+#: Slots that one task draws at most; a slot is a block of words.
+SLOT_RANGE = 1 << 20
 
 
 def targets(sizes: list[int], weights: list[float], most: int = MOST_REPEATS) -> list[float]:
@@ -79,7 +81,7 @@ def permute(positions: np.ndarray, size: int, seed: int) -> np.ndarray:
 
 
 def taken_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The slots of each (shard, source) row: which block each takes, in which pass, and how many words of it."""
+    """The slots of each row, a range of one source's slots in one shard: which block each takes, in which pass, and how many words of it."""
     step = 1 << 16
     for frame in frames:
         for r in frame.itertuples():
@@ -129,7 +131,11 @@ def mixed_pieces(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS,
               seed + 1000 * (i + 1)) for k in range(shards) for i in range(len(found)) if counts[k, i]]
     draws = spark.createDataFrame(draws, "shard int, source_no int, first_slot long, slots long, blocks long, size long, "
                                          "last_slot long, last_words long, block_words long, seed long")
-    taken = spread(draws.repartition(shards, "shard", "source_no")).mapInPandas(
+    end = F.col("first_slot") + F.col("slots")
+    draws = (draws.withColumn("end", end).withColumn("first_slot", F.explode(F.sequence("first_slot", end - 1, F.lit(SLOT_RANGE))))
+             .withColumn("slots", F.least(F.lit(SLOT_RANGE), F.col("end") - F.col("first_slot"))).drop("end"))
+    tasks = shards + sum(slots) // SLOT_RANGE
+    taken = spread(draws.repartition(tasks, "source_no", "first_slot")).mapInPandas(
         taken_blocks, "source_no int, block long, pass long, words long, shard int, place long")
 
     size, start = F.col("size"), F.col("start")
@@ -146,18 +152,17 @@ def mixed_pieces(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS,
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix as documents: one row for each document and pass that takes words of it.
 
-    ``docs`` needs ``source, doc_id, text``; all its columns stay.  A document taken whole keeps its
+    ``docs`` needs ``source, doc_id, text``; all its columns stay, whatever their names.  A document taken whole keeps its
     text unchanged; of others the taken words stay, in order, joined by single spaces.
     """
-    names = docs.columns
-    laid, pieces = mixed_pieces(docs.withColumn("size", word_count()), seed)
+    laid, pieces = mixed_pieces(docs.select(F.struct("*").alias("row"), "source", "doc_id", word_count().alias("size")), seed)
     copies = pieces.groupBy("source_no", "start", "pass").agg(
         F.sum("n_words").alias("_taken"), F.array_sort(F.collect_list(F.struct("from_word", "n_words"))).alias("_spans"))
-    words = F.filter(F.split("text", GAP), lambda w: w != "")
+    words = F.filter(F.split("row.text", GAP), lambda w: w != "")
     part = F.array_join(F.flatten(F.transform("_spans", lambda s: F.slice(words, s["from_word"] + 1, s["n_words"]))), " ")
-    whole = F.col("_taken") == F.col("size")
-    return (laid.where("size > 0").join(copies, ["source_no", "start"])
-            .withColumn("text", F.when(whole, F.col("text")).otherwise(part)).select(*names))
+    text = F.when(F.col("_taken") == F.col("size"), F.col("row.text")).otherwise(part)
+    return laid.where("size > 0").join(copies, ["source_no", "start"]).select(
+        *((text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def word_count():
@@ -170,7 +175,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A source's taken words equal its target, rounded; repeats count each time.
     """
-    docs = table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size"))
+    docs = stored(table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")), "sizes")
     laid, pieces = mixed_pieces(docs)
     taken = pieces.groupBy("source_no", "start").agg(F.sum("n_words").alias("taken"))
     filled = laid.where("size > 0").join(taken, ["source_no", "start"], "left")
