@@ -133,10 +133,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
     """The nearest vectors of every ``every``-th embedding, on components scaled to 64ths and rounded down.
 
-    Vectors that are null or hold null or non-finite components take no part; of rows with the same id one counts.
+    Vectors that are null, have no id or hold null or non-finite components take no part; of rows with the
+    same id the smallest vector counts.
     """
     x = F.col("embedding")
-    finite = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    finite = F.col("vec_id").isNotNull() & x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
     vectors = table(spark, data_dir, "embeddings").where(finite).select(
-        "vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * 64)).alias("v")).dropDuplicates(["vec_id"])
+        "vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * 64)).alias("v")).groupBy("vec_id").agg(F.min("v").alias("v"))
     return nearest(vectors, vectors.where(F.col("vec_id") % every == 0), k)
