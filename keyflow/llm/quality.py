@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import spread, stored, table
+from keyflow.llm.tables import lookup_side, spread, stored, table
 from keyflow.llm.text import BASE, BYTE_VALUES, Words, mix, rows, slices, span_hashes, text_bytes
 
 ORDER = 6
@@ -34,10 +34,12 @@ LETTERS = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])
 WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED = 20  # per cent of the words
-#: Bands reach this many times the distance from the median to the upper quartile: four standard deviations if costs are normal.
+#: Bands reach this many times the distance from the median to a quartile: four standard deviations if costs are normal.
 BAND = 6.0
-#: Texts of a language and length (a power of two) that make a band of their own; fewer take their language's band.
-LEAST_CLASS = 100
+#: Texts of a language and length (a power of two) whose own upper limit, if lower, weighs as much as that of the language.
+EVEN_CLASS = 100
+#: The lower limit is this many times as far from the median as this share of the language's texts, or further.
+BEYOND, LOWEST = 1.5, 0.01
 #: Bytes at which the length of a text and the spread of its language add equally to the width of a language's band.
 SHORT_TEXT = 3000
 
@@ -250,26 +252,34 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     """Every document of ``docs(doc_id, text, lang)`` with its measures and the verdicts ``base_failed`` and ``kept``.
 
     A document fails the base rules with fewer than 10 words or with more than a fifth of its words in
-    repeated 5-word windows.  Others are rejected if their perplexity, as a letter's share, lies above the band of their
-    language and length.  Symbols and bars between words are easy to foresee, so they lower a byte's
-    mean, but they add to what each letter costs.  There is no lower limit: texts far below the others are those that the
-    corpus repeats, and rejecting them would lose every copy.  A null language is a language of its own; a null text is empty and fails.
+    repeated 5-word windows.  Others are rejected if their perplexity, as a letter's share, lies outside the band of their
+    language.  Symbols and bars between words are easy to foresee, so they lower a byte's
+    mean, but they add to what each letter costs.  The upper limit also depends on the length.  Below the lower limit lie
+    texts that follow a pattern, such as numbered lines.  Copies are easy to foresee too, the more the larger their group, but a group
+    of ``LOWEST`` of a language's texts moves the limit below itself.  A null language is a language of its own; a null text is
+    empty and fails.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     found = measured(docs).withColumn("base_failed", failed).withColumn("length", F.floor(F.log2(F.greatest("n_bytes", F.lit(1)))).cast("int"))
 
     def bands(keys: list[str], name: str) -> DataFrame:
-        q = F.percentile_approx("letter_cost", [0.5, 0.75], 10000)
-        return (found.where("not base_failed").groupBy(*(F.col(k).alias(f"_{name}_{k}") for k in keys)).agg(q.alias("q"), F.count("*").alias("n"))
-                .where((F.col("n") >= LEAST_CLASS) | F.lit(len(keys) == 1))
-                .withColumn(name, F.struct(F.col("q")[0].alias("middle"), F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01)).alias("above"))).drop("q", "n"))
+        lowest, lower, middle, upper = (F.col("q")[k] for k in range(4))
+        q = F.percentile_approx("letter_cost", [LOWEST, 0.25, 0.5, 0.75], 10000)
+        found_bands = (found.where("not base_failed").groupBy(*(F.col(k).alias(f"_{name}_{k}") for k in keys)).agg(q.alias("q"), F.count("*").alias("n"))
+                       .withColumn(name, F.struct("n", lowest.alias("lowest"), middle.alias("middle"),
+                                                  (BAND * F.greatest(middle - lower, F.lit(0.01))).alias("below"),
+                                                  (BAND * F.greatest(upper - middle, F.lit(0.01))).alias("above"))).drop("q", "n"))
+        return lookup_side(stored(found_bands, "bands"), F.coalesce(F.octet_length(f"_{name}_lang"), F.lit(0)) + 64)
 
     for keys, name in ((["lang"], "all"), (["lang", "length"], "alike")):
         same = [F.col(k).eqNullSafe(F.col(f"_{name}_{k}")) for k in keys]
-        found = found.join(F.broadcast(bands(keys, name)), reduce(and_, same), "left")
+        found = found.join(bands(keys, name), reduce(and_, same), "left")
     width = F.sqrt(1 + SHORT_TEXT / F.greatest("n_bytes", F.lit(1)))
-    limit = F.coalesce(F.col("alike.middle") + BAND * F.col("alike.above"), F.col("all.middle") + BAND * F.col("all.above") * width)
-    return (found.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("letter_cost") <= limit, F.lit(True)))
+    highest = F.col("all.middle") + F.col("all.above") * width
+    own = F.least(F.col("alike.middle") + F.col("alike.above"), highest)
+    highest += (own - highest) * F.col("alike.n") / (F.col("alike.n") + EVEN_CLASS)
+    lowest = F.col("all.middle") - F.greatest(F.col("all.below") * width, BEYOND * (F.col("all.middle") - F.col("all.lowest")))
+    return (found.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("letter_cost").between(lowest, highest), F.lit(True)))
             .select(*RULES, "text_hash", "base_failed", "kept"))
 
 

@@ -301,6 +301,18 @@ def test_perplexity_rejects_short_texts_with_symbols_between_words(spark):
     assert sorted(r["doc_id"] for r in got if not r["kept"]) == list(range(400, 420))
 
 
+def test_perplexity_rejects_patterns_and_keeps_copies(spark):
+    rng = random.Random(12)
+    clean = prose(rng, 300)
+    near = [" ".join(rng.choice(WORDS) if rng.random() < 0.02 else w for w in clean.split()) for _ in range(15)]
+    pattern = " ".join(f"ba {k} do ki lu" for k in range(1000, 1400))  # every window of five words holds a new number
+    texts = [pattern, *[clean] * 15, *near, *(prose(rng, rng.choice((60, 300, 900))) for _ in range(250))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r for r in quality.quality_rules(docs).collect()}
+    assert not got[0]["base_failed"]
+    assert [i for i, r in got.items() if not r["kept"]] == [0]
+
+
 def test_licenses(spark):
     rows = [(1, "Released under the MIT License."), (2, "released under teh mit licence"), (3, "CC-BY cc by, permit license"), (4, None),
             (5, "The GNU General\nPublic License; apache  license")]
