@@ -144,17 +144,25 @@ def list_entries(level: np.ndarray, largest_small: int) -> Callable[[Iterator[pa
     return run
 
 
-def may_link(entries: DataFrame) -> DataFrame:
-    """Links ``a, b`` whose groups hold every pair of linked sets, from the lists ``key, node, n``.
+def shared_lists(entries: DataFrame) -> DataFrame:
+    """The lists ``key, node, n`` with more than one set, and their length ``d``.
+
+    Every task lists a set that it sees.  Equal sets are one entry here, so copies do not make a list long.
+    """
+    length = F.count("*").over(Window.partitionBy("key"))
+    met = entries.withColumn("d", length).where("d > 1").select("key", "node", "n").distinct()
+    return stored(met.withColumn("d", length).where("d > 1"), "lists")
+
+
+def may_link(lists: DataFrame) -> DataFrame:
+    """Links ``a, b`` whose groups hold every pair of linked sets, from ``shared_lists``.
 
     Sets on a subset's list are chained.  Two sets on a short list of a shingle count how many of their
     rarest shingles they share; linked sets of sizes n and m share at least
     overlap(n, m) + 1 - max(ceil(4n/5), ceil(4m/5)) of them.  Long lists are not paired up: their sets are chained,
     and the shingles that a set has on long lists count as shared with every other such set.
     """
-    within = Window.partitionBy("key")
-    ordered = within.orderBy("node")
-    lists = stored(entries.withColumn("d", F.count("*").over(within)).where("d > 1"), "lists")
+    ordered = Window.partitionBy("key").orderBy("node")
     chained = (lists.where((F.col("n") == 0) | (F.col("d") > SHORT_LIST))
                .select(F.col("node").alias("a"), F.lag("node").over(ordered).alias("b")).where("a <> b").distinct())
     heavy = stored(lists.where((F.col("n") > 0) & (F.col("d") > SHORT_LIST)).groupBy("node").agg(F.count("*").alias("h")), "heavy")
@@ -236,7 +244,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = found.where("part is null").select("doc_id", "node", "n")
 
     entries = docs.mapInArrow(list_entries(level, small), "key long, node long, n int")
-    groups = linked_groups(may_link(entries))
+    groups = linked_groups(may_link(shared_lists(entries)))
 
     nodes = found.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n").alias("n"))
     members = stored(nodes.join(groups, "node"), "members")

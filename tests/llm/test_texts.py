@@ -75,6 +75,11 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()} == want
 
 
+def test_copies_do_not_make_a_list_longer(spark):
+    entries = spark.createDataFrame([(1, 10, 5)] * 100 + [(1, 11, 5)] + [(2, 10, 5)] * 3, "key long, node long, n int")
+    assert sorted(map(tuple, near_duplicates.shared_lists(entries).collect())) == [(1, 10, 5, 2), (1, 11, 5, 2)]
+
+
 def test_repeated_passages_match_a_scan_of_all_windows(docs, nothing, texts):
     first: dict[tuple, int] = {}
     want = {}
