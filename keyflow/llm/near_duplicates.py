@@ -29,6 +29,7 @@ CELL_BITS = 21
 PART = 1 << 12
 LARGEST_SMALL = 20
 BLOCK = 1024
+SPARE = 40
 SHORT_LIST = 64
 LIST_COST = 4  # of one inverted-list entry, in subset entries: it still needs a comparison
 
@@ -47,8 +48,8 @@ def subset_sizes(n: int, largest: int) -> list[int]:
 
 
 def prefix(n: np.ndarray) -> np.ndarray:
-    """How many of its rarest elements a set must list to meet every set it is linked with."""
-    return n - (4 * n + 4) // 5 + 1
+    """How many of its rarest elements a set lists: linked sets meet on one, and on one more for every ``SPARE`` elements."""
+    return n - (4 * n + 4) // 5 + 1 + n // SPARE
 
 
 class Sets:
@@ -159,20 +160,27 @@ def may_link(lists: DataFrame) -> DataFrame:
 
     Sets on a subset's list are chained.  Two sets on a short list of a shingle count how many of their
     rarest shingles they share; linked sets of sizes n and m share at least
-    overlap(n, m) + 1 - max(ceil(4n/5), ceil(4m/5)) of them.  Long lists are not paired up: their sets are chained,
-    and the shingles that a set has on long lists count as shared with every other such set.
+    overlap(n, m) + 1 - max(ceil(4n/5) - n // SPARE, ceil(4m/5) - m // SPARE) of them.  Long lists are not paired up: the
+    shingles that a set has on long lists count as shared with every other such set.
+
+    Linked sets that meet on long lists only share 1 + ceil(4n/5) // SPARE of them or more.  So a set with h long lists is
+    chained on the shortest h - ceil(4n/5) // SPARE of them, and a few common phrases do not join unrelated sets.
     """
     ordered = Window.partitionBy("key").orderBy("node")
-    chained = (lists.where((F.col("n") == 0) | (F.col("d") > SHORT_LIST))
+    of_set = Window.partitionBy("node")
+    crowded = stored(lists.where((F.col("n") > 0) & (F.col("d") > SHORT_LIST)).withColumn("h", F.count("*").over(of_set))
+                     .withColumn("nth", F.row_number().over(of_set.orderBy("d", "key"))), "crowded")
+    heavy = crowded.where("nth = 1").select("node", "h")
+    alike = crowded.where(F.expr(f"nth <= h - ceil(4 * n / 5) div {SPARE}")).select("key", "node")
+    chained = (lists.where("n = 0").select("key", "node").union(alike)
                .select(F.col("node").alias("a"), F.lag("node").over(ordered).alias("b")).where("a <> b").distinct())
-    heavy = stored(lists.where((F.col("n") > 0) & (F.col("d") > SHORT_LIST)).groupBy("node").agg(F.count("*").alias("h")), "heavy")
     before = F.collect_list(F.struct("node", "n")).over(ordered.rowsBetween(-SHORT_LIST, -1))
     pairs = (lists.where((F.col("n") > 0) & (F.col("d") <= SHORT_LIST)).select("node", "n", before.alias("other"))
              .select(F.col("node").alias("a"), "n", F.explode("other").alias("o"))
              .select("a", "n", F.col("o.node").alias("b"), F.col("o.n").alias("m"))
              .where("a <> b and 5 * n >= 4 * m and 5 * m >= 4 * n")
              .groupBy("a", "b", "n", "m").agg(F.count("*").alias("shared")))
-    least = F.expr("ceil(4 * (n + m) / 9) + 1 - greatest(ceil(4 * n / 5), ceil(4 * m / 5))")
+    least = F.expr(f"ceil(4 * (n + m) / 9) + 1 - greatest(ceil(4 * n / 5) - n div {SPARE}, ceil(4 * m / 5) - m div {SPARE})")
     one, two = (heavy.select(F.col("node").alias(k), F.col("h").alias(f"h_{k}")) for k in "ab")
     more = F.least(F.coalesce("h_a", F.lit(0)), F.coalesce("h_b", F.lit(0)))
     paired = (pairs.join(lookup_side(one, F.lit(16)), "a", "left").join(lookup_side(two, F.lit(16)), "b", "left")

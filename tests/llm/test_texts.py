@@ -80,6 +80,14 @@ def test_copies_do_not_make_a_list_longer(spark):
     assert sorted(map(tuple, near_duplicates.shared_lists(entries).collect())) == [(1, 10, 5, 2), (1, 11, 5, 2)]
 
 
+def test_a_common_phrase_does_not_join_unrelated_sets(spark):
+    shared = near_duplicates.SHORT_LIST + 6
+    phrase = [(1, node, 400) for node in range(shared)]
+    alike = [(key, node, 400) for key in range(2, 40) for node in range(1000, 1000 + shared)]
+    lists = near_duplicates.shared_lists(spark.createDataFrame(phrase + alike, "key long, node long, n int"))
+    assert {n for r in near_duplicates.may_link(lists).collect() for n in r} == set(range(1000, 1000 + shared))
+
+
 def test_repeated_passages_match_a_scan_of_all_windows(docs, nothing, texts):
     first: dict[tuple, int] = {}
     want = {}
