@@ -24,7 +24,7 @@ def topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.octet_length("value").alias("size")) for t in TOPICS])
     stored = rows.groupBy("topic", "partition").agg(F.count("*").alias("stored"))
     records = running_totals(rows, ["topic", "partition"], ["offset"], {"latest": ("max", "timestamp")}, offset_slice_id(),
-                             inclusive=False, dedupe_on=["offset"])
+                             inclusive=False, dedupe_on=["offset"], spread=True)
     audit = records.groupBy("topic", "partition").agg(
         F.count("*").alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.count_if("no_key").alias("null_keys"), F.count_if(F.col("size").isNull()).alias("null_values"),

@@ -7,10 +7,11 @@ import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from keyflow.operators.aggregates import running_totals, time_slice
 from keyflow.operators.joins import asof_join
-from keyflow.plans import sales, sensors, temperature, titles, users
+from keyflow.plans import health, sales, sensors, temperature, titles, users
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -95,6 +96,24 @@ def test_running_totals_match_cumulative_sums(spark, rows, slice_ms, fanout):
     assert got == want
 
 
+def test_running_totals_count_copies_once(spark):
+    rows = [("a", 1, 5, None), ("a", 2, 3, "x"), ("a", 2, 3, "x"), (None, 3, 4, None), (None, 3, 4, None), (None, 9, 1, "y"), ("a", 9, 7, "x")]
+    df = spark.createDataFrame(rows * 2, "k string, o long, v int, note string")
+    want = {("a", 1): (None, None), ("a", 2): (5, 5), ("a", 9): (8, 5), (None, 3): (None, None), (None, 9): (4, 4)}
+    for width in (1, 4, 100):
+        for spread in (False, True):
+            out = running_totals(df, ["k"], ["o"], {"s": ("sum", "v"), "m": ("max", "v")}, F.floor(F.col("o") / width), inclusive=False,
+                                 dedupe_on=["o"], spread=spread).collect()
+            assert len(out) == len(want) and {(r.k, r.o): (r.s, r.m) for r in out} == want
+
+
+def test_topic_health_keeps_no_table_of_records(spark, sf0001):
+    """Tasks sort their records, which needs less memory than hashing them, and hold one shuffle partition each."""
+    plan = _plan(health.topic_health(spark, sf0001))
+    assert not re.search(r"HashAggregate\(keys=\[[^\]]*offset#", plan)
+    assert "REPARTITION_BY_NUM" in plan
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["d1", "d2"]), st.integers(0, 20_000), st.sampled_from([None, 30, 35, 40])),
                 max_size=8),
